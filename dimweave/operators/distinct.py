@@ -1,0 +1,57 @@
+"""Distinct counts per group that stay cheap on large groups and exact on small ones.
+
+Each group gets a HyperLogLog sketch (Apache DataSketches, ``hll_sketch_agg``)
+in one pass with map-side partial aggregation; the sketch is small for small
+groups and bounded for large ones.  Groups whose estimate is below a
+threshold are then recounted exactly from their own rows only, so a long
+tail of small groups comes out exact while the few heavy groups, which hold
+most rows, are never deduplicated row by row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dimweave.operators.ordering import _names
+
+
+def distinct_count_hybrid(
+    df: DataFrame,
+    group,
+    value: str,
+    name: str = "distinct",
+    lg_config_k: int = 14,
+    exact_below: int = 1000,
+) -> DataFrame:
+    """Per group: ``plays`` (row count) and an estimate of distinct ``value``.
+
+    ``lg_config_k`` = 14 gives a relative standard error of about 0.8%.
+    Estimates under ``exact_below`` are replaced by exact counts; with that
+    margin, a group whose true count is under 100 is always recounted.
+    """
+    group = _names(group)
+    sketched = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).alias("_est"),
+    )
+    small = sketched.where(F.col("_est") < exact_below).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
+    )
+    in_small = [df[g].eqNullSafe(small[f"_g{i}"]) for i, g in enumerate(group)]
+    exact = (
+        df.join(small, in_small, "left_semi")
+        .select(*group, value)
+        .where(F.col(value).isNotNull())
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    exact = exact.select(*[F.col(g).alias(f"_e{i}") for i, g in enumerate(group)], "_exact")
+    joined = sketched.join(
+        exact, [sketched[g].eqNullSafe(exact[f"_e{i}"]) for i, g in enumerate(group)], "left"
+    )
+    estimate = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
+        F.col("_est")
+    )
+    return joined.select(*group, estimate.cast("bigint").alias(name), "plays")
