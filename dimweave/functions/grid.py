@@ -62,7 +62,7 @@ def grid_coordinate(c, decimals: int = 3) -> Column:
         F.lit("."),
         F.lpad((k % scale).cast("string"), decimals, "0"),
     ) if decimals else F.concat(sign, k.cast("string"))
-    fallback = F.format_number(x, "0." + "0" * decimals) if decimals else F.format_number(x, "0")
+    fallback = F.regexp_replace(F.format_number(x, decimals), ",", "")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
         .when(a < _EXACT_LIMIT, text)

@@ -44,7 +44,7 @@ def parse_date(c, pattern: str) -> Column:
     Single-letter fields accept padded and unpadded values, so ``d-M-yyyy``
     reads both ``1-1-2016`` and ``01-01-2016``.
     """
-    return F.try_to_date(as_col(c), F.lit(pattern))
+    return F.try_to_date(as_col(c), pattern)
 
 
 def round_half_away(c, scale: int = 0) -> Column:
