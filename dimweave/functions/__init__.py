@@ -24,7 +24,7 @@ from dimweave.functions.units import (
     inches_to_cm,
     replace_sentinel,
 )
-from dimweave.functions.grid import grid_coordinate
+from dimweave.functions.grid import grid_coordinate, with_grid
 from dimweave.functions.rows import row_null_count
 from dimweave.functions.keys import hash_key, unique_key
 
@@ -44,6 +44,7 @@ __all__ = [
     "inches_to_cm",
     "replace_sentinel",
     "grid_coordinate",
+    "with_grid",
     "row_null_count",
     "hash_key",
     "unique_key",

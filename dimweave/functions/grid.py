@@ -5,66 +5,89 @@ be exact on the binary value of the double: 40.0025 is stored just below
 40.0025 and rounds down to ``40.002``, 0.0625 is an exact tie and rounds to
 even (``0.062``), and 0.0005 is stored just above the tie and rounds up to
 ``0.001``.  ``format_number`` and ``format_string`` round the shortest
-decimal rendering instead and disagree on such values, so the rounding is
-built from double arithmetic that is exact:
+decimal rendering instead and disagree on such values.
 
-1. ``|x| * 10**decimals`` is computed as an unevaluated sum ``s + e`` with a
-   Veltkamp split (each half times the scale is exact) and TwoSum.
-2. ``s`` is rounded half to even; when ``s`` sits exactly on a half, the sign
-   of the error term ``e`` decides, and only a true tie goes to even.
-3. The integer result is written with exactly ``decimals`` digits; a negative
-   input keeps its sign even when it rounds to zero (``-0.000``).
+The expression is flat native arithmetic, so it stays in generated code and
+stays small when the optimizer copies it into a pushed-down filter:
+
+* ``y = |x| * 10**decimals`` is rounded once; ``y`` differs from the exact
+  product by at most half an ulp, so unless ``y`` lies within an ulp of a
+  half (``f + 0.5``) the rounding of ``y`` is the rounding of the product.
+* Near a half, the exact sign of ``|x| * 10**decimals - (f + 0.5)`` decides.
+  With a Veltkamp split ``|x| = hi + lo`` (``hi`` has 26 significant bits),
+  ``hi * scale`` and ``lo * scale`` are exact, ``hi * scale - (f + 0.5)`` is
+  exact (the operands are within a factor of two), and the sign of a rounded
+  sum of two doubles is the sign of their exact sum.  A true tie goes to even.
+* The integer result is written with exactly ``decimals`` digits; a negative
+  input keeps its sign even when it rounds to zero (``-0.000``).
 """
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions._col import as_col
 
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's constant for doubles
-_EXACT_LIMIT = 1.0e12  # beyond this a coordinate is not a coordinate
-
-
-def _round_scaled_half_even(a: Column, scale: float) -> Column:
-    """round_half_even(a * scale) for a >= 0, exact on the binary value of a."""
-    c = a * _SPLITTER
-    hi = c - (c - a)
-    lo = a - hi
-    p1 = hi * scale  # exact: 26 significant bits times a short constant
-    p2 = lo * scale  # exact
-    s = p1 + p2
-    bb = s - p1
-    e = (p1 - (s - bb)) + (p2 - bb)  # s + e == a * scale exactly
-    f = F.floor(s)
-    d = s - f
-    up = (
-        F.when(d > 0.5, True)
-        .when(d < 0.5, False)
-        .when(e > 0, True)
-        .when(e < 0, False)
-        .otherwise(f % 2 != 0)
-    )
-    return F.when(up, f + 1).otherwise(f)
+_EXACT_LIMIT = 1.0e12  # beyond this a value is not a coordinate
+_TWO_ULPS = 2.0 ** -51  # relative width of the band around a half that is checked exactly
 
 
 def grid_coordinate(c, decimals: int = 3) -> Column:
-    """Round a numeric text or double to a fixed-decimal string; NULL stays NULL."""
+    """Round numeric text or a double to a fixed-decimal string; NULL stays NULL."""
+    scale = float(10 ** decimals)
+    unit = 10 ** decimals
     x = as_col(c).try_cast("double")
-    scale = 10 ** decimals
     a = F.abs(x)
-    k = _round_scaled_half_even(a, float(scale)).cast("bigint")
+    m = F.when(a < _EXACT_LIMIT, a).otherwise(F.lit(0.0))
+    y = m * scale
+    f = F.floor(y)
+    d = y - f
+    near_half = F.abs(d - 0.5) <= y * _TWO_ULPS
+    split = m * _SPLITTER
+    hi = split - (split - m)
+    lo = m - hi
+    exact_side = (hi * scale - (f + 0.5)) + lo * scale
+    up = (
+        F.when(~near_half, d > 0.5)
+        .when(exact_side > 0, True)
+        .when(exact_side < 0, False)
+        .otherwise(f % 2 != 0)
+    )
+    k = f + F.when(up, 1).otherwise(0)
     negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
-    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
-    whole = (k / scale).cast("bigint") if decimals else k
-    text = F.concat(
-        sign,
+    whole = F.floor(k / unit) if decimals else k
+    body = F.concat(
+        F.when(negative, F.lit("-")).otherwise(F.lit("")),
         whole.cast("string"),
-        F.lit("."),
-        F.lpad((k % scale).cast("string"), decimals, "0"),
-    ) if decimals else F.concat(sign, k.cast("string"))
+        F.lit("." if decimals else ""),
+        F.lpad((k % unit).cast("string"), decimals, "0") if decimals else F.lit(""),
+    )
     fallback = F.regexp_replace(F.format_number(x, decimals), ",", "")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-        .when(a < _EXACT_LIMIT, text)
+        .when(a < _EXACT_LIMIT, body)
         .otherwise(fallback)
     )
+
+
+def with_grid(df: DataFrame, columns: dict, decimals: int = 3) -> DataFrame:
+    """Add one grid-coordinate column per ``{new_name: source}`` entry.
+
+    Text sources are parsed to doubles in a projection of their own first:
+    the rounding refers to its input many times, and a text input would
+    otherwise be parsed at every reference.
+    """
+    parsed = {n: f"__grid_{n}" for n in columns}
+    out = df.withColumns(
+        {parsed[n]: (F.col(src) if isinstance(src, str) else src).try_cast("double") for n, src in columns.items()}
+    )
+    out = out.withColumns({n: grid_coordinate(parsed[n], decimals) for n in columns})
+    return out.drop(*parsed.values())
+
+
+def has_coordinate(c) -> Column:
+    """True where a text or double source yields a grid coordinate (not NULL or NaN)."""
+    x = as_col(c).try_cast("double")
+    return x.isNotNull() & ~F.isnan(x)

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from dimweave import spec as S
 from dimweave.functions import (
     fahrenheit_to_celsius,
-    grid_coordinate,
     id_to_int,
     inches_to_cm,
     parse_date,
     replace_sentinel,
     to_number,
 )
+from dimweave.functions.grid import has_coordinate, with_grid
 from dimweave.operators.joins import lookup_first
 from dimweave.operators.ordering import serial_key
 from dimweave.sources.calendar import date_range, days_in_range
@@ -135,19 +135,14 @@ def host_dim(clean: DataFrame) -> DataFrame:
 
 def listing_cells(clean: DataFrame) -> DataFrame:
     """Grid cell of each cleaned listing, with its neighbourhood."""
-    return clean.select(
-        grid_coordinate("latitude").alias("lat"),
-        grid_coordinate("longitude").alias("long"),
-        "neighbourhood_group",
-        "neighbourhood",
+    return with_grid(clean, {"lat": "latitude", "long": "longitude"}).select(
+        "lat", "long", "neighbourhood_group", "neighbourhood"
     )
 
 
 def crime_cells(crimes: DataFrame) -> DataFrame:
     """Grid cell of each crime complaint."""
-    return crimes.select(
-        grid_coordinate("Latitude").alias("lat"), grid_coordinate("Longitude").alias("long")
-    )
+    return with_grid(crimes, {"lat": "Latitude", "long": "Longitude"}).select("lat", "long")
 
 
 def location_dim(clean: DataFrame, crimes: DataFrame) -> DataFrame:
@@ -162,10 +157,14 @@ def location_dim(clean: DataFrame, crimes: DataFrame) -> DataFrame:
     hood = lcells.groupBy("lat", "long").agg(
         F.min(F.struct("neighbourhood_group", "neighbourhood")).alias("_h")
     )
+    # The all-NULL cell is dropped by testing the source coordinates, before
+    # the rounding, rather than the rounded text after it.
+    located_listings = clean.where(has_coordinate("latitude") | has_coordinate("longitude"))
+    located_crimes = crimes.where(has_coordinate("Latitude") | has_coordinate("Longitude"))
     cells = (
-        lcells.select("lat", "long")
-        .unionByName(crime_cells(crimes))
-        .where(F.col("lat").isNotNull() | F.col("long").isNotNull())
+        listing_cells(located_listings)
+        .select("lat", "long")
+        .unionByName(crime_cells(located_crimes))
         .distinct()
     )
     on = [cells["lat"].eqNullSafe(hood["lat"]), cells["long"].eqNullSafe(hood["long"])]
@@ -181,7 +180,7 @@ def _cell_lookup(df: DataFrame, location: DataFrame, lat, long) -> DataFrame:
     loc = location.select(
         F.col("lat").alias("_lat"), F.col("long").alias("_long"), "location_id"
     )
-    with_cell = df.withColumn("_clat", grid_coordinate(lat)).withColumn("_clong", grid_coordinate(long))
+    with_cell = with_grid(df, {"_clat": lat, "_clong": long})
     joined = with_cell.join(
         loc, (with_cell["_clat"] == loc["_lat"]) & (with_cell["_clong"] == loc["_long"]), "left"
     )
