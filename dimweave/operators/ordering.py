@@ -79,24 +79,29 @@ def serial_key(
     rows are range-partitioned on the ordering (Spark samples the bounds, so
     skewed values still spread), sorted within each partition and tagged with
     ``monotonically_increasing_id`` (partition index in the high bits, local
-    position in the low 33).  Partition sizes are counted, turned into running
-    offsets over a table with one row per partition, and broadcast back.  The
-    broadcast side is bounded by the partition count, not by the data.
-
-    Remaining sortable columns extend the ordering, so a re-run task sorts
-    its rows the same way and numbers them identically.
+    position in the low 33).  That tagged result is written once to the
+    shared checkpoint folder: range bounds are sampled per evaluation, so
+    the partition sizes and the positions must come from the same written
+    copy.  Sizes are counted from it, turned into running offsets over a
+    table with one row per partition, and broadcast back; that table is
+    bounded by the partition count, not by the data.
+
+    Rows equal in ``order`` get consecutive numbers in no particular order.
     """
+    from dimweave.workspace import materialize
+
     spark = df.sparkSession
     order = _names(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ties = [c for c in _sortable(df, df.columns) if c not in order]
-    sort_cols = [F.col(c).asc_nulls_first() for c in order + ties]
-    tagged = (
+    sort_cols = [F.col(c).asc_nulls_first() for c in order]
+    tagged = materialize(
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "serial-key",
+    )
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND((1 << 33) - 1)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
