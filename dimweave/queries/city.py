@@ -441,3 +441,55 @@ SELECT ls.neighbourhood_group, ls.neighbourhood, ls.listings, ls.avg_price, cs.c
 FROM ls JOIN cs USING (neighbourhood_group, neighbourhood)
 """
 
+
+
+def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated and NULL primary keys of the built city and warehouse tables."""
+    from dimweave.plans import music as M
+
+    m = model(spark, tables_dir)
+    ev = M.stage_events(table(spark, tables_dir, "play_log"))
+    so = M.stage_songs(table(spark, tables_dir, "song_files"))
+    fact = M.songplays_refresh(ev, so)
+    return Q.primary_key_report(
+        {
+            "host": (m.host, ["host_id"]),
+            "listing": (m.listing, ["listing_id"]),
+            "weather": (m.weather, ["date_id"]),
+            "jurisdiction": (m.jurisdiction, ["jurisdiction_id"]),
+            "crime": (m.crime, ["crime_id"]),
+            "users": (M.users_distinct(ev), ["user_id"]),
+            "songs": (M.songs_distinct(so), ["song_id"]),
+            "artists": (M.artists_distinct(so), ["artist_id"]),
+            "time": (M.time_per_play(fact), ["start_time"]),
+            "songplays": (fact, ["songplay_id"]),
+        }
+    )
+
+
+def _key_report_sql(name: str, source: str, key: str) -> str:
+    return f"""SELECT '{name}' AS table_name,
+       (SELECT count(*) FROM (SELECT {key} FROM ({source}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM ({source}) WHERE {key} IS NULL) AS null_keys"""
+
+
+def _primary_key_check_sql() -> str:
+    from dimweave.queries import music as MQ
+
+    crime_ids = f"SELECT {_id('CMPLNT_NUM')} AS crime_id FROM crime_complaints"
+    parts = [
+        _key_report_sql("host", HOST_DIM_SQL, "host_id"),
+        _key_report_sql("listing", _CLEAN, "listing_id"),
+        _key_report_sql("weather", _WEATHER, "date_id"),
+        _key_report_sql("jurisdiction", JURISDICTION_DIM_SQL, "jurisdiction_id"),
+        _key_report_sql("crime", crime_ids, "crime_id"),
+        _key_report_sql("users", MQ.USERS_DIM_DISTINCT_SQL, "user_id"),
+        _key_report_sql("songs", MQ.SONGS_DIM_DISTINCT_SQL, "song_id"),
+        _key_report_sql("artists", MQ.ARTISTS_DIM_DISTINCT_SQL, "artist_id"),
+        _key_report_sql("time", MQ.TIME_DIM_PER_PLAY_SQL, "start_time"),
+        _key_report_sql("songplays", MQ.SONGPLAYS_REFRESH_SQL, "songplay_id"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PRIMARY_KEY_CHECK_SQL = _primary_key_check_sql()

@@ -253,3 +253,49 @@ SELECT start_time, hour(start_time)::INTEGER AS hour, day(start_time)::INTEGER A
        year(start_time)::INTEGER AS year, (dayofweek(start_time))::INTEGER AS weekday
 FROM f
 """
+
+
+def star_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reload model's checks; raises naming the first failed one."""
+    from pyspark.sql import functions as F
+
+    from dimweave.operators.quality import Check, raise_on_failure, run_checks
+
+    ev, so = _staged(spark, tables_dir)
+    users = M.users_distinct(ev)
+    songs = M.songs_distinct(so)
+    report = run_checks(
+        spark,
+        [
+            Check("users_null_user_id", users.where(F.col("user_id").isNull()).agg(F.count(F.lit(1))), 0),
+            Check("songs_null_song_id", songs.where(F.col("song_id").isNull()).agg(F.count(F.lit(1))), 0),
+        ],
+    )
+    raise_on_failure(report)
+    return report
+
+
+STAR_QUALITY_CHECKS_SQL = f"""
+SELECT 'users_null_user_id' AS check_name, count(*) AS result, 0::BIGINT AS expected, count(*) = 0 AS passed
+FROM ({USERS_DIM_DISTINCT_SQL}) WHERE user_id IS NULL
+UNION ALL
+SELECT 'songs_null_song_id', count(*), 0::BIGINT, count(*) = 0 FROM ({SONGS_DIM_DISTINCT_SQL}) WHERE song_id IS NULL
+"""
+
+
+def song_plays_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the upsert fact partitioned by play year and month; read back April 2019."""
+    from dimweave.sinks.files import write_fact_by_month
+    from dimweave.workspace import scratch_path
+
+    path = scratch_path(spark, "songplays-by-month")
+    write_fact_by_month(songplays_upsert(spark, tables_dir), path)
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(path).where((F.col("year") == 2019) & (F.col("month") == 4))
+
+
+SONG_PLAYS_PARTITIONED_EXPORT_SQL = f"""
+SELECT *, year(start_time)::INTEGER AS year, month(start_time)::INTEGER AS month
+FROM ({SONGPLAYS_UPSERT_SQL}) WHERE year(start_time) = 2019 AND month(start_time) = 4
+"""

@@ -43,3 +43,14 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_fact_by_month(fact: DataFrame, path: str, time_column: str = "start_time") -> None:
+    """Replace a fact dataset partitioned by the year and month of ``time_column``.
+
+    Readers filtering on year and month read only those folders.
+    """
+    from pyspark.sql import functions as F
+
+    dated = fact.withColumn("year", F.year(time_column)).withColumn("month", F.month(time_column))
+    write_partitioned(dated, path, ["year", "month"])

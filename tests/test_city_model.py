@@ -110,3 +110,9 @@ def test_constraint_and_key_reports_have_every_row(spark, folder):
         "crime.start_date_id", "crime.end_date_id", "crime.rpt_date_id", "crime.jurisdiction_id", "crime.ctype_id",
     }
     assert all(v == 0 for v in fk.values())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_primary_key_check(spark, folder):
+    d = data_dir(folder)
+    assert_same(Q.primary_key_check(spark, d), duck(d), Q.PRIMARY_KEY_CHECK_SQL)

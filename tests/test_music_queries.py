@@ -48,3 +48,16 @@ def test_serial_ids_follow_play_order(spark):
     by_id = sorted(rows, key=lambda r: r[0])
     times = [r[1] for r in by_id]
     assert times == sorted(times)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_star_quality_checks(spark, folder):
+    d = data_dir(folder)
+    assert_same(Q.star_quality_checks(spark, d), duck(d), Q.STAR_QUALITY_CHECKS_SQL)
+
+
+def test_partitioned_export(spark):
+    d = data_dir("sf0.01")
+    df = Q.song_plays_partitioned_export(spark, d)
+    assert df.columns[-2:] == ["year", "month"]
+    assert_same(df, duck(d), Q.SONG_PLAYS_PARTITIONED_EXPORT_SQL)
