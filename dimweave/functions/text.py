@@ -22,9 +22,8 @@ def id_to_int(c, type_: str = "int") -> Column:
     and digits that are dropped, with surrounding spaces ignored.  The value
     must fit ``type_`` (32-bit by default).
     """
-    s = as_col(c)
-    digits = F.regexp_extract(s, _ID_PATTERN, 1)
-    return F.when(s.rlike(_ID_PATTERN), digits.try_cast(type_))
+    # One regex pass: text that does not match extracts '', which casts to NULL.
+    return F.regexp_extract(as_col(c), _ID_PATTERN, 1).try_cast(type_)
 
 
 def digits_to_int(c) -> Column:

@@ -114,6 +114,19 @@ def serial_key(
     return numbered.drop("_mid", "_part", "_pos", "_off")
 
 
+def surrogate_key(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Distinct 64-bit IDs (from ``start``, with gaps), fixed by one write.
+
+    ``monotonically_increasing_id`` needs no shuffle, but its values depend
+    on how rows fall into partitions, so the numbered rows are written once
+    to the shared checkpoint folder and read back: every later use, and any
+    recomputation after a lost executor, sees the same IDs.
+    """
+    from dimweave.workspace import materialize
+
+    return materialize(df.withColumn(name, F.monotonically_increasing_id() + F.lit(start)), "surrogate-key")
+
+
 def position_in_group(group, order) -> Column:
     """1-based position of a row within its group, in ``order``."""
     w = Window.partitionBy(*_names(group)).orderBy(*order)

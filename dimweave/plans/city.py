@@ -20,6 +20,7 @@ fails it are set aside as rejects.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from dimweave.functions import (
 )
 from dimweave.functions.grid import has_coordinate, with_grid
 from dimweave.operators.joins import lookup_first
-from dimweave.operators.ordering import serial_key
+from dimweave.operators.ordering import surrogate_key
 from dimweave.sources.calendar import date_range, days_in_range
 
 CALENDAR_START = "2012-01-01"
@@ -149,9 +150,8 @@ def location_dim(clean: DataFrame, crimes: DataFrame) -> DataFrame:
     """One row per grid cell of listings or crimes, except the all-NULL cell.
 
     The neighbourhood is the smallest (group, name) pair among the cell's
-    listings, NULL for cells with crimes only.  ``location_id`` numbers the
-    cells 1..n in (lat, long) order, so reruns over the same inputs give the
-    same IDs.
+    listings, NULL for cells with crimes only.  ``location_id`` is a
+    surrogate key: distinct and positive, fixed once the table is written.
     """
     lcells = listing_cells(clean)
     hood = lcells.groupBy("lat", "long").agg(
@@ -171,8 +171,7 @@ def location_dim(clean: DataFrame, crimes: DataFrame) -> DataFrame:
     named = cells.join(hood, on, "left").select(
         cells["lat"], cells["long"], F.col("_h.neighbourhood_group"), F.col("_h.neighbourhood")
     )
-    keyed = serial_key(named, "location_id", ["lat", "long"])
-    return keyed.select(*S.LOCATION.names)
+    return surrogate_key(named, "location_id").select(*S.LOCATION.names)
 
 
 def _cell_lookup(df: DataFrame, location: DataFrame, lat, long) -> DataFrame:
@@ -218,9 +217,9 @@ def jurisdiction_dim(crimes: DataFrame) -> DataFrame:
 
 
 def crime_type_dim(crimes: DataFrame) -> DataFrame:
-    """Distinct offence code and description tuples, numbered 1..n in text order."""
+    """Distinct offence code and description tuples, each with a surrogate key."""
     tuples = crimes.select("KY_CD", "OFNS_DESC", "PD_CD", "PD_DESC").distinct()
-    keyed = serial_key(tuples, "ctype_id", ["KY_CD", "OFNS_DESC", "PD_CD", "PD_DESC"])
+    keyed = surrogate_key(tuples, "ctype_id")
     return keyed.select(
         "ctype_id",
         id_to_int("KY_CD").alias("ky_cd"),
@@ -294,21 +293,63 @@ def crime_fact(
     return out.select(*S.CRIME.names)
 
 
-@dataclass
 class CityModel:
-    """The eight city tables plus the listing rejects, all lazy DataFrames."""
-
-    date: DataFrame
-    weather: DataFrame
-    host: DataFrame
-    location: DataFrame
-    listing: DataFrame
-    jurisdiction: DataFrame
-    crime_type: DataFrame
-    crime: DataFrame
-    listings_clean: DataFrame
-    listing_rejects: DataFrame
-    calendar: Calendar
+    """The eight city tables and the listing rejects, built on first use.
+
+    Tables with surrogate keys are written when first needed, so a query
+    over one table does not build the others.
+    """
+
+    def __init__(self, spark, crimes: DataFrame, listings: DataFrame, weather: DataFrame, start: str, end: str):
+        self._spark = spark
+        self._crimes = crimes
+        self._listings = listings
+        self._weather = weather
+        self.calendar = calendar_dim(spark, start, end)
+
+    @cached_property
+    def _cleaned(self):
+        return clean_listings(self._listings)
+
+    @property
+    def listings_clean(self) -> DataFrame:
+        return self._cleaned[0]
+
+    @property
+    def listing_rejects(self) -> DataFrame:
+        return self._cleaned[1]
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return self.calendar.table.select(*S.DATE.names)
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return weather_fact(self._weather, self.calendar)
+
+    @cached_property
+    def host(self) -> DataFrame:
+        return host_dim(self.listings_clean)
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return location_dim(self.listings_clean, self._crimes)
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return listing_fact(self.listings_clean, self.location)
+
+    @cached_property
+    def jurisdiction(self) -> DataFrame:
+        return jurisdiction_dim(self._crimes)
+
+    @cached_property
+    def crime_type(self) -> DataFrame:
+        return crime_type_dim(self._crimes)
+
+    @cached_property
+    def crime(self) -> DataFrame:
+        return crime_fact(self._crimes, self.crime_type, self.jurisdiction, self.location, self.calendar)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -331,22 +372,5 @@ def build_city_model(
     start: str = CALENDAR_START,
     end: str = CALENDAR_END,
 ) -> CityModel:
-    """All eight city tables from the three raw inputs (nothing is written)."""
-    cal = calendar_dim(spark, start, end)
-    clean, rejects = clean_listings(listings)
-    location = location_dim(clean, crimes)
-    jurisdiction = jurisdiction_dim(crimes)
-    crime_type = crime_type_dim(crimes)
-    return CityModel(
-        date=cal.table.select(*S.DATE.names),
-        weather=weather_fact(weather, cal),
-        host=host_dim(clean),
-        location=location,
-        listing=listing_fact(clean, location),
-        jurisdiction=jurisdiction,
-        crime_type=crime_type,
-        crime=crime_fact(crimes, crime_type, jurisdiction, location, cal),
-        listings_clean=clean,
-        listing_rejects=rejects,
-        calendar=cal,
-    )
+    """The city model over three raw inputs; tables are built as they are used."""
+    return CityModel(spark, crimes, listings, weather, start, end)
