@@ -493,3 +493,10 @@ def _primary_key_check_sql() -> str:
 
 
 PRIMARY_KEY_CHECK_SQL = _primary_key_check_sql()
+
+
+CALENDAR_DIM_SQL = f"SELECT date_id, year, month, day FROM ({_CALENDAR})"
+
+LISTING_REJECTS_SQL = f"""
+SELECT * FROM rental_listings WHERE {_id('id')} IS NULL OR {_id('host_id')} IS NULL
+"""

@@ -27,3 +27,14 @@ CASES = [
 def test_query_matches_sql(spark, folder, query, sql):
     d = data_dir(folder)
     assert_same(query(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "query,sql",
+    [(Q.calendar_dim, Q.CALENDAR_DIM_SQL), (Q.listing_rejects, Q.LISTING_REJECTS_SQL)],
+    ids=["calendar_dim", "listing_rejects"],
+)
+def test_own_queries(spark, folder, query, sql):
+    d = data_dir(folder)
+    assert_same(query(spark, d), duck(d), sql)

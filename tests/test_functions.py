@@ -108,3 +108,17 @@ def test_parse_date(spark):
     assert one(spark, lambda c: parse_date(c, "d-M-yyyy"), "1-1-2016", "string") == dt.date(2016, 1, 1)
     assert one(spark, lambda c: parse_date(c, "d-M-yyyy"), "31-2-2016", "string") is None
     assert one(spark, lambda c: parse_date(c, "M/d/yyyy"), "01/05/1016", "string") == dt.date(1016, 1, 5)
+
+
+def test_hash_key_ignores_session_zone(spark):
+    import hashlib
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on 2019-03-10 does not exist in that zone (clocks jump an hour).
+        df = spark.createDataFrame([(10494, dt.datetime(2019, 3, 10, 2, 30, 22))], "s int, t timestamp_ntz")
+        got = df.select(hash_key("s", "t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == hashlib.md5(b"104942019-03-10 02:30:22").hexdigest()
