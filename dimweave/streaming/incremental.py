@@ -6,7 +6,8 @@ declared schema, one file per micro-batch, and each batch is handled by
 
 * fact rows are built as :func:`dimweave.plans.music.songplays_upsert` does
   and written to ``songplays/batch_id=<n>`` with IDs starting after the
-  largest ID of all earlier batches;
+  largest ID of all earlier batches, read from a ledger with one row per
+  batch;
 * users are merged as :func:`dimweave.operators.merge.upsert_columns` does
   into ``users/batch_id=<n>``, starting from the previous batch's version.
 
@@ -48,17 +49,31 @@ def _latest_users(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
 def make_batch_writer(spark: SparkSession, songs: DataFrame, artists: DataFrame, fact_path: str, users_path: str):
     """The ``foreachBatch`` function of :func:`ingest_plays`."""
 
+    ledger_path = f"{fact_path.rstrip('/')}_ledger"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = _previous_batches(spark, fact_path, batch_id)
-        stored_max = 0 if earlier is None else int(earlier.agg(F.max("songplay_id")).first()[0] or 0)
-        fact = M.songplays_upsert(batch, songs, artists, start=stored_max + 1)
+        # The ledger holds one row per committed batch (its largest ID), so
+        # finding where this batch's IDs start never rereads the fact.
+        earlier = _previous_batches(spark, ledger_path, batch_id)
+        stored_max = 0 if earlier is None else int(earlier.agg(F.max("max_id")).first()[0] or 0)
+        fact = M.songplays_upsert(batch, songs, artists, start=stored_max + 1).withColumn(
+            "batch_id", F.lit(batch_id)
+        )
         (
-            fact.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
+            fact.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(fact_path)
         )
+        written = spark.read.parquet(fact_path).where(F.col("batch_id") == batch_id)
+        (
+            written.agg(F.coalesce(F.max("songplay_id"), F.lit(stored_max)).alias("max_id"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(ledger_path)
+        )
         users_batch = M.user_plays(batch).select(
             "user_id",
             F.col("firstName").alias("first_name"),
