@@ -279,7 +279,7 @@ def run_lookups(
     import uuid
 
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = src.scan_csv_folder(spark, csv_root, path_column="file_name")
+    raw = src.scan_csv_folder(spark, csv_root, path_column="file_name", empty_as_null=False)
     events = L.consolidate_events(raw)
     datafile = f"{root.rstrip('/')}/event_datafile-{uuid.uuid4().hex[:8]}"
     write_csv_quoted(events.select(*S.EVENT_DATAFILE.names), datafile)
@@ -308,7 +308,7 @@ def run_lookups(
         # table keeps its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
-    counts = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(datafile)
+    counts = src.scan_csv_folder(spark, datafile, path_column=None, empty_as_null=False)
     result = T.row_counts(spark, {n_: f"{namespace}.{n_}" for n_ in LOOKUP_LAYOUT}).unionByName(
         counts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("event_datafile").alias("table_name"), "rows")
     )
