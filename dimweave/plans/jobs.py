@@ -209,6 +209,23 @@ def fill_template(template: str, logical_time) -> str:
     )
 
 
+def stage_templated(
+    spark: SparkSession, table: str, path_template: str, logical_time, spec, paths: list[str] | None = None
+) -> None:
+    """Empty a staging table and fill it from the path the run's logical time names.
+
+    Records are matched to columns by key, or by ``paths`` (one JSON path per
+    column) when given.
+    """
+    path = fill_template(path_template, logical_time)
+    if paths is None:
+        staged = src.stage_json_auto(spark, path, spec, STAGING_RULES)
+    else:
+        lines = spark.read.option("recursiveFileLookup", True).text(path)
+        staged = src.stage_json_paths(lines.where(F.trim("value") != ""), paths, spec, STAGING_RULES)
+    T.replace_table(spark, table, staged)
+
+
 def run_refresh(
     spark: SparkSession,
     events_template: str,

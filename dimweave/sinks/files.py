@@ -54,3 +54,12 @@ def write_fact_by_month(fact: DataFrame, path: str, time_column: str = "start_ti
 
     dated = fact.withColumn("year", F.year(time_column)).withColumn("month", F.month(time_column))
     write_partitioned(dated, path, ["year", "month"])
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
+    """Append (or replace) rows in a database table, matching columns by name.
+
+    Columns the rows lack take the table's defaults; writes run in parallel,
+    one connection per partition, so callers size partitions for the database.
+    """
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

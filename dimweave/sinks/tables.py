@@ -106,3 +106,17 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
         for label, t in tables.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def describe_columns(spark: SparkSession, table: str, spec: TableSpec | None = None) -> DataFrame:
+    """``column_name, data_type, is_nullable`` of a table.
+
+    Parquet tables do not keep NOT NULL, so nullability comes from the
+    table's spec when one is given (declared NOT NULL columns report 'NO').
+    """
+    declared = set(spec.not_null) if spec else set()
+    rows = [
+        (c.name, c.dataType, "NO" if c.name in declared or not c.nullable else "YES")
+        for c in spark.catalog.listColumns(table)
+    ]
+    return spark.createDataFrame(rows, "column_name string, data_type string, is_nullable string")

@@ -90,3 +90,36 @@ def test_weather_headers_must_not_collide(spark):
     df = spark.createDataFrame([("1", "2")], "snow_fall string, snowfall string")
     with pytest.raises(ValueError, match="snowfall"):
         normalize_headers(df)
+
+
+def test_check_expression_shows_reference_cases(spark):
+    from dimweave.functions import fahrenheit_to_celsius, inches_to_cm
+    from dimweave.operators.quality import check_expression
+
+    temps = spark.createDataFrame([("32", 0), ("100", 37), ("50", 10)], "f string, expected int")
+    out = check_expression(temps, "celsius", fahrenheit_to_celsius("f"), "expected")
+    assert all(r["matches"] for r in out.collect())
+    depths = spark.createDataFrame([("1", 2.54), ("6", 15.24), ("42", 106.68)], "inches string, expected double")
+    out = check_expression(depths, "cm", inches_to_cm("inches"), "expected")
+    assert all(r["matches"] for r in out.collect())
+
+
+def test_templated_staging_and_column_description(spark, tmp_path):
+    import datetime as dt
+
+    from dimweave.plans.jobs import stage_templated
+    from dimweave.sinks import tables as T
+
+    # Made-up log file for one day.
+    _write_lines(str(tmp_path / "log" / "2019" / "03" / "2019-03-15-events.json"), [json.dumps({"ts": 5, "userId": "3"})])
+    T.reset_namespace(spark, "staging_ns", str(tmp_path / "wh"))
+    T.reset_tables(spark, "staging_ns", [S.STAGING_EVENTS])
+    template = str(tmp_path / "log" / "{year}" / "{month}" / "{date}-events.json")
+    stage_templated(spark, "staging_ns.staging_events", template, dt.date(2019, 3, 15), S.STAGING_EVENTS)
+    rows = spark.table("staging_ns.staging_events").select("ts", "userid").collect()
+    assert [tuple(r) for r in rows] == [(5, 3)]
+    desc = {r["column_name"]: r["is_nullable"] for r in T.describe_columns(spark, "staging_ns.staging_events", S.STAGING_EVENTS).collect()}
+    assert desc["ts"] == "YES" and len(desc) == len(S.STAGING_EVENTS.columns)
+    T.reset_tables(spark, "staging_ns", [S.WEATHER])
+    desc = {r["column_name"]: r["is_nullable"] for r in T.describe_columns(spark, "staging_ns.weather", S.WEATHER).collect()}
+    assert desc["max_temp"] == "NO" and desc["date_id"] == "YES"
