@@ -32,7 +32,7 @@ def model(spark: SparkSession, tables_dir: str) -> C.CityModel:
     return C.build_city_model(spark, raw["crime_complaints"], raw["rental_listings"], raw["weather_daily"])
 
 
-# DuckDB-dialect pieces of the reference SQL.
+# DuckDB-dialect pieces of the expected-result SQL.
 def _id(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({x}, ' *([+-]?[0-9]+)(\\.[0-9]+)? *') "
@@ -325,7 +325,7 @@ def model_table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL generated from the raw column lists -----------------------------------
+# Expected-result SQL generated from the raw column lists -----------------------------------
 
 _RAW_COLUMNS = {
     "crime_complaints": S.CRIME_RAW_FIELDS,
@@ -374,7 +374,7 @@ SELECT 'weather', (SELECT count(*) FROM weather_daily), (SELECT count(*) FROM ({
 """
 
 # The location, crime type, listing and crime tables carry generated IDs, so
-# their reference SQL resolves each ID to its natural key.
+# their expected-result SQL resolves each ID to its natural key.
 LOCATION_DIM_CELLS_SQL = f"""
 WITH l AS (SELECT {_grid('latitude')} AS lat, {_grid('longitude')} AS long,
                   neighbourhood_group AS g, neighbourhood AS n FROM ({_CLEAN})),

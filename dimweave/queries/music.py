@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimweave.plans import music as M
 from dimweave.queries._io import table
 
-# DuckDB-dialect building blocks shared by the reference SQL below.
+# DuckDB-dialect building blocks shared by the expected-result SQL below.
 _PLAYS = "SELECT * FROM play_log WHERE page = 'NextSong'"
 _USER_ID = "CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END"
 _FIRST_SONGS = """

@@ -92,7 +92,7 @@ def test_weather_headers_must_not_collide(spark):
         normalize_headers(df)
 
 
-def test_check_expression_shows_reference_cases(spark):
+def test_check_expression_shows_known_cases(spark):
     from dimweave.functions import fahrenheit_to_celsius, inches_to_cm
     from dimweave.operators.quality import check_expression
 
