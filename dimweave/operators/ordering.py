@@ -52,6 +52,39 @@ def _pick(df: DataFrame, key, order, columns, agg) -> DataFrame:
     return picked.select(*key, *out)
 
 
+def first_and_last_per_key(df: DataFrame, key, order, first_columns, last_columns) -> DataFrame:
+    """One row per key: ``first_columns`` from its first row and ``last_columns``
+    from its last row by ``order``, in a single aggregation (one shuffle).
+    """
+    key = _names(key)
+    order = _names(order)
+    first_columns = list(first_columns)
+    last_columns = list(last_columns)
+
+    def struct_of(cols):
+        payload = [c for c in cols if c not in order]
+        ties = _sortable(df, payload)
+        rest = [c for c in payload if c not in ties]
+        fields = (
+            [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+            + [F.col(c).alias(f"_t{i}") for i, c in enumerate(ties)]
+            + [F.col(c).alias(f"_r{i}") for i, c in enumerate(rest)]
+        )
+        names = {c: f"_o{order.index(c)}" for c in cols if c in order}
+        names.update({c: f"_t{ties.index(c)}" for c in ties})
+        names.update({c: f"_r{rest.index(c)}" for c in rest})
+        return F.struct(*fields), names
+
+    first_struct, first_names = struct_of(first_columns)
+    last_struct, last_names = struct_of(last_columns)
+    picked = df.groupBy(*key).agg(F.min(first_struct).alias("_first"), F.max(last_struct).alias("_last"))
+    return picked.select(
+        *key,
+        *[F.col(f"_first.{first_names[c]}").alias(c) for c in first_columns],
+        *[F.col(f"_last.{last_names[c]}").alias(c) for c in last_columns],
+    )
+
+
 def first_per_key(df: DataFrame, key, order, columns=None) -> DataFrame:
     """One row per key: the row that is smallest by ``order``.
 

@@ -35,7 +35,7 @@ from dimweave.functions import (
     unique_key,
 )
 from dimweave.operators.joins import lookup_first
-from dimweave.operators.ordering import first_per_key, last_per_key, serial_key
+from dimweave.operators.ordering import first_and_last_per_key, first_per_key, last_per_key, serial_key
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "file_path"]
 CATALOG_ORDER = ["file_path", "line_no"]
@@ -135,9 +135,8 @@ def artists_distinct(staged_songs: DataFrame) -> DataFrame:
 def users_upsert(log: DataFrame) -> DataFrame:
     """Identity from each user's first play, level from the last (even NULL)."""
     p = user_plays(log)
-    first = first_per_key(p, "user_id", PLAY_ORDER, ["firstName", "lastName", "gender"])
-    last = last_per_key(p, "user_id", PLAY_ORDER, ["level"])
-    return first.join(last, "user_id").select(
+    picked = first_and_last_per_key(p, "user_id", PLAY_ORDER, ["firstName", "lastName", "gender"], ["level"])
+    return picked.select(
         "user_id",
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
