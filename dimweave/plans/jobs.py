@@ -31,7 +31,7 @@ from dimweave.plans import city as C
 from dimweave.plans import lookups as L
 from dimweave.plans import music as M
 from dimweave.sinks import tables as T
-from dimweave.sinks.files import land_parquet, write_csv_quoted, write_parquet, write_partitioned
+from dimweave.sinks.files import land_parquet, new_version, write_csv_quoted, write_parquet, write_partitioned
 from dimweave.sources import files as src
 
 log = logging.getLogger(__name__)
@@ -157,12 +157,15 @@ def run_append(spark: SparkSession, songs_root: str, logs_root: str, namespace:
 def run_lake(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Write songs, artists, users, time and songplays as Parquet under ``output_root``.
 
-    Songs are partitioned by year and artist, time by year and month.  Plays
-    are matched against the songs built in this run, not a re-read path.
+    Each run writes a new version of every dataset (``<root>/<name>/v-...``;
+    :func:`dimweave.sinks.files.latest_version` finds the newest), so a rerun
+    replaces what readers see without deleting earlier files.  Songs are
+    partitioned by year and artist, time by year and month.  Plays are
+    matched against the songs built in this run, not a re-read path.
     """
     catalog = src.scan_json_numbered(spark, f"{input_root.rstrip('/')}/song_data", S.SONG_FILE.schema)
     logs = src.scan_json_tree(spark, f"{input_root.rstrip('/')}/log_data", S.PLAY_LOG.schema)
-    out = {n: f"{output_root.rstrip('/')}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
+    out = {n: new_version(f"{output_root.rstrip('/')}/{n}") for n in ("songs", "artists", "users", "time", "songplays")}
     songs = M.songs_lake(catalog)
     write_partitioned(songs, out["songs"], ["year", "artist_id"])
     write_parquet(M.artists_lake(catalog), out["artists"])
@@ -349,8 +352,11 @@ class CityLoad:
 
 
 def land_city_csvs(spark: SparkSession, crime_csv: str, listings_csv: str, weather_csv: str, root: str) -> dict[str, str]:
-    """Land the three CSVs as Parquet: crimes in 10 parts, weather headers without underscores."""
-    out = {n: f"{root.rstrip('/')}/landed/{n}" for n in ("crime_complaints", "rental_listings", "weather_daily")}
+    """Land the three CSVs as Parquet: crimes in 10 parts, weather headers without underscores.
+
+    Each landing is a new version folder under ``root/landed/<name>``.
+    """
+    out = {n: new_version(f"{root.rstrip('/')}/landed/{n}") for n in ("crime_complaints", "rental_listings", "weather_daily")}
     started = time.perf_counter()
     land_parquet(src.scan_csv(spark, crime_csv), out["crime_complaints"], parts=10)
     log.info("crime landing took %.3f s", time.perf_counter() - started)
@@ -388,7 +394,7 @@ def run_city(
         "nulls": P.profile_nulls(raw),
     }
     clean, rejects = C.clean_listings(listings)
-    write_parquet(rejects, f"{root.rstrip('/')}/quarantine/rental_listings")
+    write_parquet(rejects, new_version(f"{root.rstrip('/')}/quarantine/rental_listings"))
     cal = C.calendar_dim(spark)
 
     if jdbc_url is None:

@@ -1,41 +1,68 @@
-"""File sinks."""
+"""File sinks.
+
+Writers never remove data: a target folder must not exist yet.  A dataset
+that is "replaced" on every run is written to a new version folder under its
+root (:func:`new_version`), and readers take the newest one
+(:func:`latest_version`); older versions stay until the owner removes them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_version(root: str) -> str:
+    """A fresh version folder under ``root``, named so that newer sorts last."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest version folder under ``root`` (listed through Hadoop's file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    versions = sorted(n for n in names if n.startswith("v-"))
+    if not versions:
+        raise FileNotFoundError(f"no version under {root}")
+    return f"{root.rstrip('/')}/{versions[-1]}"
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet dataset to a new folder."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by) -> None:
-    """Replace a Parquet dataset partitioned into directories by ``by``.
+    """Write a Parquet dataset partitioned into directories by ``by``.
 
     Rows are first clustered by the partition columns, so each task writes
     few directories and each directory gets few files.
     """
     by = [by] if isinstance(by, str) else list(by)
-    df.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def land_parquet(df: DataFrame, path: str, parts: int) -> None:
-    """Replace a Parquet dataset with exactly ``parts`` files of similar size."""
-    df.repartition(parts).write.mode("overwrite").parquet(path)
+    """Write a Parquet dataset of exactly ``parts`` files of similar size."""
+    df.repartition(parts).write.mode("errorifexists").parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write CSV with a header and every field quoted.
 
     Commas, quotes and line breaks survive a round trip through
-    :func:`dimweave.sources.files.scan_csv` with ``multiline=True``.
-    ``single_file`` merges the output into one part file, as a consumer
-    expecting one file needs; large outputs should leave it off.
+    :func:`dimweave.sources.files.scan_csv_folder`.  ``single_file`` merges
+    the output into one part file, as a consumer expecting one file needs;
+    large outputs should leave it off.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -46,7 +73,7 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
 
 
 def write_fact_by_month(fact: DataFrame, path: str, time_column: str = "start_time") -> None:
-    """Replace a fact dataset partitioned by the year and month of ``time_column``.
+    """Write a fact dataset partitioned by the year and month of ``time_column``.
 
     Readers filtering on year and month read only those folders.
     """
@@ -56,10 +83,10 @@ def write_fact_by_month(fact: DataFrame, path: str, time_column: str = "start_ti
     write_partitioned(dated, path, ["year", "month"])
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
-    """Append (or replace) rows in a database table, matching columns by name.
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a database table, matching columns by name.
 
     Columns the rows lack take the table's defaults; writes run in parallel,
     one connection per partition, so callers size partitions for the database.
     """
-    df.write.jdbc(url, table, mode=mode, properties=properties or {})
+    df.write.jdbc(url, table, mode="append", properties=properties or {})

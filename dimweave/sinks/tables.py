@@ -21,13 +21,22 @@ def _q(name: str) -> str:
 
 
 def reset_namespace(spark: SparkSession, namespace: str, root: str) -> str:
-    """Drop ``namespace`` from the catalog and create it afresh under ``root``.
+    """Empty ``namespace`` of its tables, creating it under ``root`` if needed.
 
-    The new namespace gets a folder of its own, so earlier data is left in
-    place; returns that folder.
+    Tables are external, so dropping them keeps their files; the namespace
+    itself is kept, because dropping a namespace can delete its folder.  A
+    managed table in the namespace is refused rather than dropped with its
+    data.  Returns the namespace folder.
     """
+    if spark.catalog.databaseExists(namespace):
+        for t in spark.catalog.listTables(namespace):
+            if t.isTemporary:
+                continue
+            if (t.tableType or "").upper() != "EXTERNAL":
+                raise ValueError(f"{namespace}.{t.name} is a managed table; it is not dropped")
+            spark.sql(f"DROP TABLE {_q(namespace + '.' + t.name)}")
+        return namespace_location(spark, namespace)
     location = f"{root.rstrip('/')}/{namespace}-{uuid.uuid4().hex[:8]}"
-    spark.sql(f"DROP DATABASE IF EXISTS {_q(namespace)} CASCADE")
     spark.sql(f"CREATE DATABASE {_q(namespace)} LOCATION '{location}'")
     return location
 
@@ -77,7 +86,7 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     base = current.rsplit("/", 1)[0]
     location = f"{base}/v-{uuid.uuid4().hex[:8]}"
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    writer = _ordered(spark, table, df).write.mode("overwrite")
+    writer = _ordered(spark, table, df).write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(location)

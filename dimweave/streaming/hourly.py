@@ -4,7 +4,7 @@ Rows are windowed by their own time, not their arrival, and a watermark of
 three days keeps a window open for rows that land in later files; state of
 older windows is dropped.  The query runs in update mode and each micro-batch
 merges the changed counts into a keyed Parquet table (a new version per
-batch, so a replayed batch rewrites the same version).
+batch, recorded in an append-only ledger).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dimweave import spec as S
 from dimweave.functions import epoch_ms_to_timestamp
 from dimweave.operators.merge import upsert_keyed
 from dimweave.plans import music as M
+from dimweave.streaming import ledger
 
 
 def hourly_counts(plays: DataFrame, lateness: str = "3 days") -> DataFrame:
@@ -32,10 +33,6 @@ def hourly_counts(plays: DataFrame, lateness: str = "3 days") -> DataFrame:
     )
 
 
-def _version(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
 def count_plays_hourly(
     spark: SparkSession,
     logs_root: str,
@@ -45,7 +42,12 @@ def count_plays_hourly(
     lateness: str = "3 days",
     glob: str = "*.json",
 ):
-    """Start the stream; returns the running query (``availableNow`` trigger)."""
+    """Start the stream; returns the running query (``availableNow`` trigger).
+
+    Each micro-batch merges its updated counts into the previous version of
+    the counts table and writes the result as a new version named in an
+    append-only ledger; a replayed batch writes an identical newer version.
+    """
     stream = (
         spark.readStream.schema(S.PLAY_LOG.schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -54,19 +56,19 @@ def count_plays_hourly(
         .json(logs_root)
     )
     counts = hourly_counts(M.plays(stream), lateness)
+    ledger_path = f"{table_path.rstrip('/')}/_ledger"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        try:
-            stored = spark.read.parquet(table_path)
-            last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        except Exception:  # nothing written yet
-            last = None
-        if last is None:
+        earlier = ledger.committed(spark, ledger_path, before=batch_id)
+        last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect() if earlier is not None else []
+        if not last:
             merged = batch
         else:
-            previous = spark.read.parquet(_version(table_path, last))
+            previous = spark.read.parquet(last[0]["path"])
             merged = upsert_keyed(previous, batch.withColumn("_b", F.lit(1)), ["window_start", "level"], ["_b"])
-        merged.select("window_start", "level", "plays").write.mode("overwrite").parquet(_version(table_path, batch_id))
+        folder = ledger.attempt_folder(f"{table_path}/data", batch_id)
+        merged.select("window_start", "level", "plays").write.mode("errorifexists").parquet(folder)
+        ledger.record(spark, ledger_path, batch_id, path=folder)
 
     return (
         counts.writeStream.outputMode("update")
@@ -79,6 +81,6 @@ def count_plays_hourly(
 
 def latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The counts table as of the latest batch."""
-    df = spark.read.parquet(table_path)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    rows = ledger.committed(spark, f"{table_path.rstrip('/')}/_ledger")
+    last = rows.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return spark.read.parquet(last[0]["path"])

@@ -1,79 +1,51 @@
 """File-stream ingestion of the play log into the upsert star schema.
 
 New log files are picked up by a Structured Streaming file source with a
-declared schema, one file per micro-batch, and each batch is handled by
-``foreachBatch``:
-
-* fact rows are built as :func:`dimweave.plans.music.songplays_upsert` does
-  and written to ``songplays/batch_id=<n>`` with IDs starting after the
-  largest ID of all earlier batches, read from a ledger with one row per
-  batch;
-* users are merged as :func:`dimweave.operators.merge.upsert_columns` does
-  into ``users/batch_id=<n>``, starting from the previous batch's version.
-
-Both outputs are keyed by the batch ID and computed only from earlier
-batches, so a replayed batch (after a crash between writing and committing
-the checkpoint) rewrites exactly the same files: no play is lost or doubled.
-Progress lives in the checkpoint folder; restarting with the same folder
-skips committed files.
+declared schema, a bounded number of files per micro-batch, and each batch
+is handled by ``foreachBatch``:
+
+* fact rows are built as :func:`dimweave.plans.music.songplays_upsert` does,
+  with IDs starting after the largest ID of all earlier batches;
+* users are merged as :func:`dimweave.operators.merge.upsert_columns` does,
+  starting from the previous batch's version of the table.
+
+Both outputs of an attempt go to new folders named in an append-only ledger
+(:mod:`dimweave.streaming.ledger`), and each is computed only from earlier
+batches, so a replayed batch (after a stop between writing and committing
+the checkpoint) produces the same rows, no play is lost or doubled, and
+nothing is deleted.  Progress lives in the checkpoint folder; restarting with
+the same folder skips committed files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave import spec as S
 from dimweave.operators.merge import upsert_columns
 from dimweave.plans import music as M
-
-
-def _previous_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # no batch written yet
-        return None
-    return df.where(F.col("batch_id") < batch_id)
-
-
-def _latest_users(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    earlier = _previous_batches(spark, path, batch_id)
-    if earlier is None:
-        return None
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return earlier.where(F.col("batch_id") == last).drop("batch_id")
+from dimweave.streaming import ledger
 
 
 def make_batch_writer(spark: SparkSession, songs: DataFrame, artists: DataFrame, fact_path: str, users_path: str):
     """The ``foreachBatch`` function of :func:`ingest_plays`."""
-
-    ledger_path = f"{fact_path.rstrip('/')}_ledger"
+    ledger_path = f"{fact_path.rstrip('/')}/_ledger"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The ledger holds one row per committed batch (its largest ID), so
-        # finding where this batch's IDs start never rereads the fact.
-        earlier = _previous_batches(spark, ledger_path, batch_id)
-        stored_max = 0 if earlier is None else int(earlier.agg(F.max("max_id")).first()[0] or 0)
-        fact = M.songplays_upsert(batch, songs, artists, start=stored_max + 1).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        (
-            fact.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(fact_path)
-        )
-        written = spark.read.parquet(fact_path).where(F.col("batch_id") == batch_id)
-        (
-            written.agg(F.coalesce(F.max("songplay_id"), F.lit(stored_max)).alias("max_id"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(ledger_path)
-        )
+        earlier = ledger.committed(spark, ledger_path, before=batch_id)
+        stored_max, previous_users = 0, None
+        if earlier is not None:
+            last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect()
+            if last:
+                stored_max = int(earlier.agg(F.max("max_id")).first()[0] or 0)
+                previous_users = spark.read.parquet(last[0]["users_path"])
+        fact_dir = ledger.attempt_folder(f"{fact_path}/data", batch_id)
+        M.songplays_upsert(batch, songs, artists, start=stored_max + 1).write.mode("errorifexists").parquet(fact_dir)
+        max_id = spark.read.parquet(fact_dir).agg(F.max("songplay_id")).first()[0]
+
         users_batch = M.user_plays(batch).select(
             "user_id",
             F.col("firstName").alias("first_name"),
@@ -82,16 +54,18 @@ def make_batch_writer(spark: SparkSession, songs: DataFrame, artists: DataFrame,
             "level",
             *M.PLAY_ORDER,
         )
-        previous = _latest_users(spark, users_path, batch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], S.USERS.schema)
-        merged = upsert_columns(previous, users_batch, "user_id", ["level"], M.PLAY_ORDER)
-        (
-            merged.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(users_path)
+        if previous_users is None:
+            previous_users = spark.createDataFrame([], S.USERS.schema)
+        users_dir = ledger.attempt_folder(f"{users_path}/data", batch_id)
+        merged = upsert_columns(previous_users, users_batch, "user_id", ["level"], M.PLAY_ORDER)
+        merged.write.mode("errorifexists").parquet(users_dir)
+        ledger.record(
+            spark,
+            ledger_path,
+            batch_id,
+            fact_path=fact_dir,
+            users_path=users_dir,
+            max_id=int(max_id if max_id is not None else stored_max),
         )
 
     return write_batch
@@ -130,12 +104,16 @@ def ingest_plays(
 
 
 def ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The appended fact rows of every committed batch."""
-    return spark.read.parquet(fact_path).drop("batch_id")
+    """The fact rows of every committed batch (the newest attempt of each)."""
+    rows = ledger.committed(spark, f"{fact_path.rstrip('/')}/_ledger")
+    paths = [r["fact_path"] for r in rows.select("fact_path").collect()] if rows is not None else []
+    if not paths:
+        return spark.createDataFrame([], S.SONGPLAYS.schema)
+    return reduce(lambda a, b: a.unionByName(b), [spark.read.parquet(p) for p in paths])
 
 
-def ingested_users(spark: SparkSession, users_path: str) -> DataFrame:
+def ingested_users(spark: SparkSession, fact_path: str) -> DataFrame:
     """The users table as of the latest batch."""
-    df = spark.read.parquet(users_path)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    rows = ledger.committed(spark, f"{fact_path.rstrip('/')}/_ledger")
+    last = rows.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return spark.read.parquet(last[0]["users_path"])

@@ -36,5 +36,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     recomputing (and possibly renumbering) the rows after a lost executor.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
