@@ -500,3 +500,67 @@ CALENDAR_DIM_SQL = f"SELECT date_id, year, month, day FROM ({_CALENDAR})"
 LISTING_REJECTS_SQL = f"""
 SELECT * FROM rental_listings WHERE {_id('id')} IS NULL OR {_id('host_id')} IS NULL
 """
+
+MODEL_TABLE_PREVIEW_SQL = f"""
+SELECT (row_number() OVER (ORDER BY crime_id NULLS FIRST, precinct NULLS FIRST, start_date_id NULLS FIRST,
+        rpt_date_id NULLS FIRST, law_cat_cd NULLS FIRST, completed NULLS FIRST))::INTEGER AS rank,
+       crime_id, precinct, start_date_id, rpt_date_id, law_cat_cd, completed
+FROM ({CRIME_FACT_BY_KEYS_SQL})
+ORDER BY crime_id NULLS FIRST, precinct NULLS FIRST, start_date_id NULLS FIRST,
+         rpt_date_id NULLS FIRST, law_cat_cd NULLS FIRST, completed NULLS FIRST
+LIMIT 3
+"""
+
+
+def _nulls_row(table: str, source: str, column: str, expr: str | None = None) -> str:
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) FILTER (WHERE {expr or column} IS NULL) AS violations FROM ({source})"
+
+
+COLUMN_CONSTRAINT_CHECK_SQL = "\nUNION ALL\n".join(
+    [
+        _nulls_row("location", LOCATION_DIM_CELLS_SQL, "lat"),
+        _nulls_row("location", LOCATION_DIM_CELLS_SQL, "long"),
+        _nulls_row("listing", LISTING_FACT_BY_CELL_SQL, "host_id"),
+        _nulls_row("listing", LISTING_FACT_BY_CELL_SQL, "location_id", "cell_lat"),
+        _nulls_row("date", _CALENDAR, "year"),
+        _nulls_row("date", _CALENDAR, "month"),
+        _nulls_row("date", _CALENDAR, "day"),
+        *[_nulls_row("weather", _WEATHER, c) for c in ("max_temp", "min_temp", "avg_temp", "precipitation", "snowfall", "snowdepth")],
+        _nulls_row("jurisdiction", JURISDICTION_DIM_SQL, "jdesc"),
+        _nulls_row("crime_type", CRIME_TYPE_TUPLES_SQL, "ky_cd"),
+        *[
+            _nulls_row("crime", CRIME_FACT_BY_KEYS_SQL, c)
+            for c in ("precinct", "start_date_id", "completed", "law_cat_cd", "rpt_date_id")
+        ],
+    ]
+)
+
+
+def _orphans_row(reference: str, child: str, column: str, parent: str, parent_column: str) -> str:
+    return (
+        f"SELECT '{reference}' AS reference, count(*) AS orphans FROM ({child}) c "
+        f"WHERE c.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({parent}) p WHERE p.{parent_column} = c.{column})"
+    )
+
+
+# Generated IDs stand for natural keys here: a listing or crime refers to a
+# location through its cell, and to a crime type through its code pair.
+_LOCATION_KEYS = "SELECT lat || '|' || long AS k FROM (" + LOCATION_DIM_CELLS_SQL + ")"
+_LISTING_CELLS = "SELECT *, cell_lat || '|' || cell_long AS cell FROM (" + LISTING_FACT_BY_CELL_SQL + ")"
+_CRIME_CELLS = "SELECT *, cell_lat || '|' || cell_long AS cell FROM (" + CRIME_FACT_BY_KEYS_SQL + ")"
+_CRIME_TYPE_KEYS = "SELECT ofns_desc || '|' || pd_desc AS k FROM (" + CRIME_TYPE_TUPLES_SQL + ")"
+_CRIME_TYPES = "SELECT *, type_ofns_desc || '|' || type_pd_desc AS tkey FROM (" + CRIME_FACT_BY_KEYS_SQL + ")"
+
+FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    [
+        _orphans_row("listing.host_id", LISTING_FACT_BY_CELL_SQL, "host_id", HOST_DIM_SQL, "host_id"),
+        _orphans_row("listing.location_id", _LISTING_CELLS, "cell", _LOCATION_KEYS, "k"),
+        _orphans_row("weather.date_id", _WEATHER, "date_id", _CALENDAR, "date_id"),
+        _orphans_row("crime.location_id", _CRIME_CELLS, "cell", _LOCATION_KEYS, "k"),
+        _orphans_row("crime.start_date_id", CRIME_FACT_BY_KEYS_SQL, "start_date_id", _CALENDAR, "date_id"),
+        _orphans_row("crime.end_date_id", CRIME_FACT_BY_KEYS_SQL, "end_date_id", _CALENDAR, "date_id"),
+        _orphans_row("crime.rpt_date_id", CRIME_FACT_BY_KEYS_SQL, "rpt_date_id", _CALENDAR, "date_id"),
+        _orphans_row("crime.jurisdiction_id", CRIME_FACT_BY_KEYS_SQL, "jurisdiction_id", JURISDICTION_DIM_SQL, "jurisdiction_id"),
+        _orphans_row("crime.ctype_id", _CRIME_TYPES, "tkey", _CRIME_TYPE_KEYS, "k"),
+    ]
+)

@@ -116,3 +116,17 @@ def test_constraint_and_key_reports_have_every_row(spark, folder):
 def test_primary_key_check(spark, folder):
     d = data_dir(folder)
     assert_same(Q.primary_key_check(spark, d), duck(d), Q.PRIMARY_KEY_CHECK_SQL)
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (Q.model_table_preview, Q.MODEL_TABLE_PREVIEW_SQL),
+        (Q.column_constraint_check, Q.COLUMN_CONSTRAINT_CHECK_SQL),
+        (Q.foreign_key_check, Q.FOREIGN_KEY_CHECK_SQL),
+    ],
+    ids=["preview", "not_null", "foreign_keys"],
+)
+def test_checks_match_sql(spark, query, sql):
+    d = data_dir("sf0.01")
+    assert_same(query(spark, d), duck(d), sql)
