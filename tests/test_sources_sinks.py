@@ -123,3 +123,12 @@ def test_templated_staging_and_column_description(spark, tmp_path):
     T.reset_tables(spark, "staging_ns", [S.WEATHER])
     desc = {r["column_name"]: r["is_nullable"] for r in T.describe_columns(spark, "staging_ns.weather", S.WEATHER).collect()}
     assert desc["max_temp"] == "NO" and desc["date_id"] == "YES"
+
+
+def test_column_violations_count_nulls_and_lengths(spark):
+    from dimweave.operators.quality import column_violations
+
+    # Made-up rows: one NULL name and one name longer than five bytes.
+    df = spark.createDataFrame([(1, "Ann"), (2, None), (3, "Bartholomew"), (4, "Zoë")], "id int, name string")
+    got = {(r["column_name"], r["rule"]): r["violations"] for r in column_violations(df, "people", ["name", "id"], {"name": 5}).collect()}
+    assert got == {("name", "not_null"): 1, ("id", "not_null"): 0, ("name", "max_length_5"): 1}
