@@ -19,8 +19,6 @@ the same folder skips committed files.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +107,8 @@ def ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     paths = [r["fact_path"] for r in rows.select("fact_path").collect()] if rows is not None else []
     if not paths:
         return spark.createDataFrame([], S.SONGPLAYS.schema)
-    return reduce(lambda a, b: a.unionByName(b), [spark.read.parquet(p) for p in paths])
+    # One scan over every batch folder, not one scan per batch.
+    return spark.read.parquet(*paths)
 
 
 def ingested_users(spark: SparkSession, fact_path: str) -> DataFrame:
