@@ -15,6 +15,7 @@ def lookup_first(
     right_on,
     order,
     columns,
+    salt: int = 1,
 ) -> DataFrame:
     """Attach ``columns`` of at most one ``dim`` row per ``left`` row.
 
@@ -23,6 +24,8 @@ def lookup_first(
     with none gets NULLs.  NULL keys never match.  The join strategy is left
     to Spark: a small reduced side is broadcast by adaptive execution on its
     measured size, a large one is sort-merge joined with skew splitting.
+    ``salt`` > 1 spreads every key over that many tasks explicitly, for a
+    large lookup whose hottest key carries a big share of the left rows.
     """
     left_on = _names(left_on)
     right_on = _names(right_on)
@@ -36,5 +39,13 @@ def lookup_first(
         if c in columns:
             renamed = renamed.withColumn(c, F.col(keys[right_on.index(c)]))
     reduced = first_per_key(renamed, keys, _names(order), columns)
+    if salt > 1:
+        # A hot key is spread over ``salt`` tasks: each looked-up row is
+        # copied once per salt value and each left row picks one copy by a
+        # hash of its own values, so a retried task salts identically.
+        reduced = reduced.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        left = left.withColumn("_lsalt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)))
+        cond = [left[lc] == reduced[k] for lc, k in zip(left_on, keys)] + [left["_lsalt"] == reduced["_salt"]]
+        return left.join(reduced, cond, "left").drop(*keys, "_salt", "_lsalt")
     cond = [left[lc] == reduced[k] for lc, k in zip(left_on, keys)]
     return left.join(reduced, cond, "left").drop(*keys)

@@ -247,12 +247,13 @@ def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
     ).select("song_id", "artist_id", "title", "artist_name", "duration")
 
 
-def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame, salt: int = 1) -> DataFrame:
     """Plays with the ``song_id`` and ``artist_id`` of their first exact match.
 
     A play matches a song whose title, artist name and duration equal the
     play's song, artist and length; the smallest song ID wins, and a play
-    without a match keeps NULL IDs.  The row count never changes.
+    without a match keeps NULL IDs.  The row count never changes.  ``salt``
+    spreads a hot song over several tasks (see ``lookup_first``).
     """
     return lookup_first(
         plays(log),
@@ -261,6 +262,7 @@ def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
         ["title", "artist_name", "duration"],
         ["song_id"],
         ["song_id", "artist_id"],
+        salt=salt,
     )
 
 

@@ -144,3 +144,16 @@ def test_time_survives_any_session_zone(spark):
         assert next(iter(results))[0] == dt.datetime(2019, 3, 10, 2, 30, 22)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 100)), max_size=40),
+       dim=st.lists(st.tuples(st.integers(0, 3), st.text(max_size=2)), max_size=10),
+       salt=st.integers(2, 5))
+def test_salted_lookup_equals_plain_lookup(spark, left, dim, salt):
+    l_df = spark.createDataFrame(left, "k int, v int")
+    d_df = spark.createDataFrame(dim, "dk int, name string")
+    plain = lookup_first(l_df, d_df, ["k"], ["dk"], ["name"], ["name"])
+    salted = lookup_first(l_df, d_df, ["k"], ["dk"], ["name"], ["name"], salt=salt)
+    assert salted.columns == plain.columns
+    assert as_set(salted) == as_set(plain)
