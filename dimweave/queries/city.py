@@ -564,3 +564,16 @@ FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
         _orphans_row("crime.ctype_id", _CRIME_TYPES, "tkey", _CRIME_TYPE_KEYS, "k"),
     ]
 )
+
+
+def listing_prices_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, mean price and mean availability per borough group and room type."""
+    clean, _ = C.clean_listings(table(spark, tables_dir, "rental_listings"))
+    return R.listing_prices_by_room_type(clean)
+
+
+LISTING_PRICES_BY_ROOM_TYPE_SQL = f"""
+SELECT neighbourhood_group, room_type, count(*) AS listings,
+       avg({_id('price')}) AS avg_price, avg({_id('availability_365')}) AS avg_availability
+FROM ({_CLEAN}) GROUP BY neighbourhood_group, room_type
+"""

@@ -32,8 +32,12 @@ def test_query_matches_sql(spark, folder, query, sql):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "query,sql",
-    [(Q.calendar_dim, Q.CALENDAR_DIM_SQL), (Q.listing_rejects, Q.LISTING_REJECTS_SQL)],
-    ids=["calendar_dim", "listing_rejects"],
+    [
+        (Q.calendar_dim, Q.CALENDAR_DIM_SQL),
+        (Q.listing_rejects, Q.LISTING_REJECTS_SQL),
+        (Q.listing_prices_by_room_type, Q.LISTING_PRICES_BY_ROOM_TYPE_SQL),
+    ],
+    ids=["calendar_dim", "listing_rejects", "listing_prices_by_room_type"],
 )
 def test_own_queries(spark, folder, query, sql):
     d = data_dir(folder)
