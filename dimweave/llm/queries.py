@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimweave.llm.exact import mark_exact_duplicates
 from dimweave.llm.language import identify_languages, language_profiles
+from dimweave.llm.packing import pack_documents
 from dimweave.llm.pieces import piece_digests
 from dimweave.llm.quality import quality_rules
 from dimweave.llm.secrets import scan_secrets
@@ -62,3 +64,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         joined("spans").alias("spans"),
         count("novel"),
     )
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark exact duplicates among all documents."""
+    return mark_exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4096 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), vocabulary_path(WORD_VOCABULARY))
