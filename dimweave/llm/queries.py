@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.exact import mark_exact_duplicates
 from dimweave.llm.language import identify_languages, language_profiles
+from dimweave.llm.near import near_duplicates
 from dimweave.llm.packing import pack_documents
 from dimweave.llm.pieces import piece_digests
 from dimweave.llm.quality import quality_rules
@@ -74,3 +75,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return pack_documents(table(spark, tables_dir, "documents"), vocabulary_path(WORD_VOCABULARY))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near duplicates among all documents."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
