@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Entries of a table before it starts afresh, and the longest chunk it keeps; they bound a task's memory.
-MAX_ENTRIES, MAX_CHUNK_CHARS = 400_000, 64
+MAX_ENTRIES, MAX_CHUNK_CHARS = 1_000_000, 64
 
 
 class ChunkTable:

@@ -32,6 +32,8 @@ SAMPLE = 2_000
 _COMMON_IN = 4
 #: Segments per band, as a multiple of those that similar sets may differ in.
 _SPARE = 1.25
+#: Hubs that keys of the same sets are spread over, so that more links are found at first.
+HUBS = 4
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "uint64")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -190,6 +192,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, from_arrow_schema(schema))
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``name, n, own``: the size of each set, and how many of its shingles no other of these sets has."""
+    schema = pa.schema([("name", pa.int64()), ("shingle", pa.int64())])
+
+    def spread(batches):
+        for batch in batches:
+            for name, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = np.frombuffer(shingles, "int64")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own)], schema=schema)
+
+    single = sets.select("name", "shingles").mapInArrow(spread, from_arrow_schema(schema)).groupBy("shingle")
+    single = single.agg(F.min("name").alias("name"), F.count("*").alias("times")).where("times = 1")
+    own = single.groupBy("name").agg(F.count("*").alias("own"))
+    return sets.select("name", "n").join(own, "name", "left").fillna(0, "own")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: int = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -201,8 +219,8 @@ def near_duplicates(
     with nothing.
 
     Equal sets count as one. Of the sets that meet at a key, all are compared
-    with the first; then those that no chain of links has joined yet are
-    compared with each other.
+    with a hub. Those that no chain of links has joined after that are compared
+    with each other, unless the shingles that only one set has keep them apart.
     """
     texts = documents(docs, id_column, text_column)
     named = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64())])
@@ -230,19 +248,21 @@ def near_duplicates(
 
     sets = materialize(map_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "name"), keep, kept), "sets")
 
-    hubs = meetings.groupBy("key").agg(F.min("name").alias("a"))
-    spokes = meetings.join(hubs, "key").where("a < name").select("a", F.col("name").alias("b")).distinct()
+    hubs = meetings.groupBy("key").agg(F.min(F.struct(F.xxhash64("name", F.col("key") % HUBS), "name"))["name"].alias("a"))
+    spokes = meetings.join(hubs, "key").where("a <> name").select("a", F.col("name").alias("b")).distinct()
     links = materialize(_linked(spokes, sets, similarity), "spokes")
     labels = connected_components(links)
 
-    # What is left of a key after its first set and everything joined to that.
-    labelled = meetings.join(labels, meetings["name"] == labels["node"], "left").select(
-        "key", "name", F.coalesce("label", "name").alias("label")
-    )
-    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("name").alias("hub"))
-    open_keys = materialize(labelled.join(apart.where("low < high"), "key").where("name <> hub").select("key", "name", "label"), "apart")
-    one, two = (open_keys.select("key", F.col("name").alias(n), F.col("label").alias(f"label_{n}")) for n in "ab")
-    rest = one.join(two, "key").where("a < b AND label_a <> label_b").select("a", "b").distinct()
+    # Keys whose sets links have joined, directly or not, are done with.
+    labelled = meetings.join(labels, meetings["name"] == labels["node"], "left")
+    labelled = labelled.select("key", "name", F.coalesce("label", "name").alias("label"))
+    spread = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    apart = materialize(labelled.join(spread, "key").select("key", "name", "label"), "apart")
+    sized = apart.join(_own_shingles(sets.join(apart.select("name").distinct(), "name")), "name")
+    one, two = (sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("name", "label", "n", "own"))) for side in "ab")
+    may_link = (F.col("own_a") + F.col("own_b")) * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
+    rest = one.join(two, "key").where("name_a < name_b AND label_a <> label_b").where(may_link)
+    rest = rest.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
     labels = connected_components(links.union(_linked(rest, sets, similarity)))
 
     grouped = members.join(labels, members["name"] == labels["node"], "left").select(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.exact import mark_exact_duplicates
 from dimweave.llm.language import identify_languages, language_profiles
+from dimweave.llm.lines import repeated_lines
+from dimweave.llm.lm import score_texts
 from dimweave.llm.near import near_duplicates
 from dimweave.llm.packing import pack_documents
 from dimweave.llm.pieces import piece_digests
@@ -80,3 +82,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near duplicates among all documents."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a language model that learns from six folds of seven."""
+    scores = score_texts(table(spark, tables_dir, "documents"), learn=_fold(7) != 2)
+    return scores.withColumn("held_out", _fold(7) == 2)
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the lines of all documents that repeat an earlier one, but for one word."""
+    return repeated_lines(table(spark, tables_dir, "documents"))

@@ -8,6 +8,9 @@ from __future__ import annotations
 import os
 import re
 
+#: A full stop or comma between a letter or digit and a space.
+_CLOSING = re.compile(r"(?<=[^\W_])([.,]) ")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file; ``folder`` defaults to ``TOKENIZER_DIR``."""
@@ -24,12 +27,17 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        one, two, both = self.encode(["a", "b", "a b"])
-        if one + two != both:
-            raise ValueError(f"{path} keeps white space, so its tokens cannot be counted by word")
+        one, stop, two, both = self.encode(["a", ".", "b", "A. b"])
+        if one + stop + two != both:
+            raise ValueError(f"{path} keeps white space or case, so its tokens cannot be counted by word")
 
     def split(self, text: str) -> list[str]:
-        return [chunk for chunk in text.replace("\n", " ").split(" ") if chunk]
+        # Fewer distinct chunks, same IDs: closing marks stand alone anyway, and case is
+        # dropped, except in the names of special tokens.
+        if "<|" not in text:
+            text = text.encode().lower().decode()
+        text = _CLOSING.sub(r" \1 ", text.replace("\n", " "))
+        return [chunk for chunk in text.split(" ") if chunk]
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
