@@ -137,11 +137,15 @@ def stage_sources(spark: SparkSession, events_path: str, songs_path: str, namesp
 
 
 def run_append(spark: SparkSession, songs_root: str, logs_root: str, namespace: str) -> DataFrame:
-    """Stage both sources, then append the fact and four dimensions by query."""
+    """Stage both sources, then append the fact and four dimensions by query.
+
+    Play IDs continue after the stored maximum.
+    """
     stage_sources(spark, logs_root, songs_root, namespace)
     ev = spark.table(f"{namespace}.staging_events")
     so = spark.table(f"{namespace}.staging_songs")
-    fact = M.songplays_append(ev, so)
+    start = _max_or_zero(spark.table(f"{namespace}.songplays"), "songplay_id") + 1
+    fact = M.songplays_append(ev, so, start)
     T.append(spark, f"{namespace}.songplays", fact)
     T.append(spark, f"{namespace}.users", M.users_distinct(ev))
     T.append(spark, f"{namespace}.songs", M.songs_append(so))

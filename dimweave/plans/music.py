@@ -294,8 +294,11 @@ def songplays_upsert(log: DataFrame, songs: DataFrame, artists: DataFrame, start
     )
 
 
-def songplays_append(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Plays paired with every staged record matching on whole seconds; misses dropped."""
+def songplays_append(staged_events: DataFrame, staged_songs: DataFrame, start: int = 1) -> DataFrame:
+    """Plays paired with every staged record matching on whole seconds; misses dropped.
+
+    ``songplay_id`` holds distinct numbers from ``start`` up.
+    """
     ev = staged_events.where(F.col("page") == "NextSong")
     so = staged_songs.select("song_id", "artist_id", "title", "artist_name", "duration")
     joined = ev.join(
@@ -306,7 +309,7 @@ def songplays_append(staged_events: DataFrame, staged_songs: DataFrame) -> DataF
         "inner",
     )
     return joined.select(
-        (unique_key() + 1).alias("songplay_id"),
+        (unique_key() + start).alias("songplay_id"),
         epoch_ms_to_second("ts").alias("start_time"),
         F.col("userid").alias("user_id"),
         "level",

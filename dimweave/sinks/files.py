@@ -40,11 +40,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by) -> None:
     """Write a Parquet dataset partitioned into directories by ``by``.
 
-    Rows are first clustered by the partition columns, so each task writes
-    few directories and each directory gets few files.
+    Rows are first clustered by the partition columns, so each directory gets
+    few files; a partition larger than the session's target size is split.
     """
     by = [by] if isinstance(by, str) else list(by)
-    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def land_parquet(df: DataFrame, path: str, parts: int) -> None:

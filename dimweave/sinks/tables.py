@@ -73,7 +73,7 @@ def append(spark: SparkSession, table: str, df: DataFrame) -> None:
 def truncate_insert(spark: SparkSession, table: str, df: DataFrame, truncate: bool = True) -> None:
     """Optionally empty the table, then insert rows by position."""
     if truncate:
-        replace_table(spark, table, df)
+        replace_table(spark, table, df.toDF(*spark.table(table).columns))
     else:
         df.write.insertInto(table, overwrite=False)
 

@@ -1,8 +1,7 @@
 """Streaming count of plays per UTC hour window and subscription level.
 
-Rows are windowed by their own time, not their arrival, and a watermark of
-three days keeps a window open for rows that land in later files; state of
-older windows is dropped.  The query runs in update mode and each micro-batch
+Rows are windowed by their own time, not their arrival. Every window stays
+open, however late a row is: the state is one row per hour and level.  The query runs in update mode and each micro-batch
 merges the changed counts into a keyed Parquet table (a new version per
 batch, recorded in an append-only ledger).
 """
@@ -19,15 +18,13 @@ from dimweave.plans import music as M
 from dimweave.streaming import ledger
 
 
-def hourly_counts(plays: DataFrame, lateness: str = "3 days") -> DataFrame:
+def hourly_counts(plays: DataFrame) -> DataFrame:
     """``window_start, level, plays`` per one-hour window (streaming or batch)."""
-    # Watermarks need an instant (TIMESTAMP); hour windows are aligned to the
-    # epoch, so they are UTC hours, and their start is turned back into a UTC
+    # Hour windows are aligned to the epoch, so they are UTC hours, and their start is turned back into a UTC
     # wall-clock TIMESTAMP_NTZ through epoch milliseconds.
     timed = plays.withColumn("event_time", F.timestamp_millis("ts"))
     return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "level")
+        timed.groupBy(F.window("event_time", "1 hour").alias("w"), "level")
         .agg(F.count(F.lit(1)).alias("plays"))
         .select(epoch_ms_to_timestamp(F.unix_millis("w.start")).alias("window_start"), "level", "plays")
     )
@@ -39,7 +36,6 @@ def count_plays_hourly(
     table_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    lateness: str = "3 days",
     glob: str = "*.json",
 ):
     """Start the stream; returns the running query (``availableNow`` trigger).
@@ -55,7 +51,7 @@ def count_plays_hourly(
         .option("pathGlobFilter", glob)
         .json(logs_root)
     )
-    counts = hourly_counts(M.plays(stream), lateness)
+    counts = hourly_counts(M.plays(stream))
     ledger_path = f"{table_path.rstrip('/')}/_ledger"
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,16 @@ def record(spark: SparkSession, ledger_path: str, batch_id: int, **values) -> No
 
 
 def committed(spark: SparkSession, ledger_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest ledger row of each batch (of batches before ``before``), or None."""
+    """The newest ledger row of each batch (of batches before ``before``), or None.
+
+    None means that there is no ledger yet. A ledger that cannot be read raises,
+    as a batch that ignored it would repeat IDs and lose earlier rows.
+    """
     try:
         rows = spark.read.parquet(ledger_path)
-    except Exception:  # nothing recorded yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         rows = rows.where(F.col("batch_id") < before)

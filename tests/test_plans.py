@@ -55,9 +55,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "registration" not in scan and "userAgent" not in scan
 
 
-def test_session_summary_shuffles_once(spark):
-    text = plan_text(listening.session_summary(spark, data_dir("sf0.001")))
-    assert text.count("Exchange hashpartitioning") == 1
+def test_listeners_are_counted_from_one_read_of_the_log(spark):
+    text = plan_text(listening.listeners_per_song_approx(spark, data_dir("sf0.001")))
+    assert text.count("ReadSchema") == 1
 
 
 def test_calendar_is_broadcast(spark):
