@@ -32,8 +32,11 @@ SAMPLE = 2_000
 _COMMON_IN = 4
 #: Segments per band, as a multiple of those that similar sets may differ in.
 _SPARE = 1.25
-#: Hubs that keys of the same sets are spread over, so that more links are found at first.
-HUBS = 4
+#: Shingles of the sets in one block, about. Each set counts for some more, as blocks of many small sets also take time.
+BLOCK = 1 << 17
+SET_COST = 100
+#: Shingles that a comparison of two blocks lays out at a time.
+COLUMNS = 1 << 12
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "uint64")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,9 +127,10 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _meetings(texts: DataFrame, similarity: int) -> DataFrame:
-    """``key, name``: the index keys at which two or more different sets meet."""
+    """``hub, name``: sets that share an index key meet at the same hub, the key's set with the smallest name."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
     schema = pa.schema([("key", pa.int64()), ("name", pa.int64())])
+    hubbed = pa.schema([("hub", pa.int64()), ("name", pa.int64())])
 
     def index(batches):
         seen = set()  # one number for each document of this task
@@ -143,69 +147,97 @@ def _meetings(texts: DataFrame, similarity: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=schema)
 
     def meet(batches):
-        # Rows come sorted, so a key's sets are neighbours, also across batches.
-        last_key = last_name = None
-        told = False
+        # Rows come sorted: a key's smallest name is its first, and remains its hub in later batches.
+        last_key = last_hub = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             keys, names = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            if last_key is not None:
-                keys, names = np.append(last_key, keys), np.append(last_name, names)
-            fresh = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
-            if last_key is not None and len(fresh) > 1 and not fresh[1:].any():
-                continue
-            keys, names = keys[fresh], names[fresh]
-            same = keys[1:] == keys[:-1]
-            out = np.append(False, same) | np.append(same, False)
-            carried = told and keys[0] == last_key
-            told = bool(out[-1])
-            if carried:
-                out[0] = False
-            last_key, last_name = keys[-1], names[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[out]), pa.array(names[out])], schema=schema)
+            starts = np.append(True, keys[1:] != keys[:-1])
+            hubs = names[np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))]
+            if keys[0] == last_key:
+                hubs[keys == last_key] = last_hub
+            last_key, last_hub = keys[-1], hubs[-1]
+            met = hubs != names
+            yield pa.RecordBatch.from_arrays([pa.array(hubs[met]), pa.array(names[met])], schema=hubbed)
 
     kind = from_arrow_schema(schema)
     keyed = texts.mapInArrow(index, kind).repartition("key").sortWithinPartitions("key", "name")
-    return keyed.mapInArrow(meet, kind)
+    return keyed.mapInArrow(meet, from_arrow_schema(hubbed)).distinct()
+
+
+def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
+    """For each set, the position of the first set that a chain of links within the list joins it to."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    if len(sets) == 2:
+        both = np.sort(np.concatenate(sets))
+        shared = int((both[1:] == both[:-1]).sum())
+        return np.array([0, 0 if 100 * shared >= similarity * (len(both) - shared) else 1])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    several = times > 1
+    shared = several[column]
+    row, column = row[shared], (np.cumsum(several) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        holds = np.zeros((len(sets), min(COLUMNS, int(several.sum()) - start)), "float32")
+        holds[row[low:high], column[low:high] - start] = 1
+        common += holds @ holds.T
+    linked = (100 + similarity) * common >= similarity * np.add.outer(sizes, sizes)
+    del common
+    first = np.full(len(sets), -1)
+    for root in range(len(sets)):
+        if first[root] >= 0:
+            continue
+        first[root], reached = root, np.array([root])
+        while len(reached):
+            reached = np.flatnonzero(linked[reached].any(0) & (first < 0))
+            first[reached] = root
+    return first
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (``a, b``) of set names whose sets are similar enough, by exact comparison."""
+def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``a, b``: links that join what similar sets of each hub join, by exact comparison.
+
+    A hub's sets are dealt to blocks of bounded size, and each two blocks are
+    compared in one step, so a hub of any size is spread over many tasks.
+    """
+    hubs = meetings.select("hub").distinct()
+    sized = meetings.union(hubs.select("hub", F.col("hub").alias("name"))).join(sets.select("name", "n"), "name")
+    blocks = sized.groupBy("hub").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    dealt = sized.join(blocks, "hub").withColumn("block", block).withColumn("other", F.explode(others))
+    dealt = dealt.select("name", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("step"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches):
-        for batch in batches:
-            a, b, one, two = (column.to_pylist() for column in batch.columns)
-            keep = []
-            for x, y in zip(one, two):
-                x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
-                both = np.concatenate((x, y))
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= similarity * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda name: sets.select(F.col("name").alias(name), F.col("shingles").alias(f"set_{name}"), F.col("n").alias(f"n_{name}"))
-    sized = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(sized)
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, from_arrow_schema(schema))
-
-
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """``name, n, own``: the size of each set, and how many of its shingles no other of these sets has."""
-    schema = pa.schema([("name", pa.int64()), ("shingle", pa.int64())])
+        step, names, held, a, b = None, [], [], [], []
+
+        def finish():
+            if len(held) > 1:
+                for own, first in enumerate(similar_sets(held, similarity).tolist()):
+                    if first != own:
+                        a.append(names[first])
+                        b.append(names[own])
 
-    def spread(batches):
         for batch in batches:
-            for name, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = np.frombuffer(shingles, "int64")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own)], schema=schema)
+            for at, name, shingles in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != step:
+                    finish()
+                    step, names, held = at, [], []
+                names.append(name)
+                held.append(np.frombuffer(shingles, "uint64"))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+            a, b = [], []
+        finish()
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
 
-    single = sets.select("name", "shingles").mapInArrow(spread, from_arrow_schema(schema)).groupBy("shingle")
-    single = single.agg(F.min("name").alias("name"), F.count("*").alias("times")).where("times = 1")
-    own = single.groupBy("name").agg(F.count("*").alias("own"))
-    return sets.select("name", "n").join(own, "name", "left").fillna(0, "own")
+    placed = dealt.join(sets, "name").select("step", "name", "shingles")
+    return placed.repartition("step").sortWithinPartitions("step").mapInArrow(compare, from_arrow_schema(schema)).distinct()
 
 
 def near_duplicates(
@@ -218,9 +250,8 @@ def near_duplicates(
     smallest ID that links lead to. Texts that are null or have no word link
     with nothing.
 
-    Equal sets count as one. Of the sets that meet at a key, all are compared
-    with a hub. Those that no chain of links has joined after that are compared
-    with each other, unless the shingles that only one set has keep them apart.
+    Equal sets count as one. Sets that meet at a key also meet at its hub; a
+    hub's sets are compared exactly, in blocks, and only what they join is kept.
     """
     texts = documents(docs, id_column, text_column)
     named = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64())])
@@ -236,7 +267,7 @@ def near_duplicates(
     meetings = materialize(_meetings(texts, similarity), "meetings")
 
     first = members.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    chosen = meetings.select("name").distinct().join(first, "name")
+    chosen = meetings.select("name").union(meetings.select("hub")).distinct().join(first, "name")
     kept = pa.schema([("name", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
 
     def keep():
@@ -248,23 +279,7 @@ def near_duplicates(
 
     sets = materialize(map_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "name"), keep, kept), "sets")
 
-    hubs = meetings.groupBy("key").agg(F.min(F.struct(F.xxhash64("name", F.col("key") % HUBS), "name"))["name"].alias("a"))
-    spokes = meetings.join(hubs, "key").where("a <> name").select("a", F.col("name").alias("b")).distinct()
-    links = materialize(_linked(spokes, sets, similarity), "spokes")
-    labels = connected_components(links)
-
-    # Keys whose sets links have joined, directly or not, are done with.
-    labelled = meetings.join(labels, meetings["name"] == labels["node"], "left")
-    labelled = labelled.select("key", "name", F.coalesce("label", "name").alias("label"))
-    spread = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = materialize(labelled.join(spread, "key").select("key", "name", "label"), "apart")
-    sized = apart.join(_own_shingles(sets.join(apart.select("name").distinct(), "name")), "name")
-    one, two = (sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("name", "label", "n", "own"))) for side in "ab")
-    may_link = (F.col("own_a") + F.col("own_b")) * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
-    rest = one.join(two, "key").where("name_a < name_b AND label_a <> label_b").where(may_link)
-    rest = rest.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
-    labels = connected_components(links.union(_linked(rest, sets, similarity)))
-
+    labels = connected_components(_links(meetings, sets, similarity))
     grouped = members.join(labels, members["name"] == labels["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "name").alias("label")
     )
