@@ -126,25 +126,35 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
     return np.sort(shared.select("shingle").toPandas()["shingle"].to_numpy("int64").view("uint64"))
 
 
-def _meetings(texts: DataFrame, similarity: int) -> DataFrame:
-    """``hub, name``: sets that share an index key meet at the same hub, the key's set with the smallest name."""
+def _index(texts: DataFrame, similarity: int) -> DataFrame:
+    """``doc_id, n_shingles, name, keys``: each set, with its index keys unless its task has already met an equal set."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
-    schema = pa.schema([("key", pa.int64()), ("name", pa.int64())])
-    hubbed = pa.schema([("hub", pa.int64()), ("name", pa.int64())])
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()), ("keys", pa.list_(pa.int64()))]
+    )
 
-    def index(batches):
+    def start():
         seen = set()  # one number for each document of this task
-        for part in (part for batch in batches for part in slices(batch)):
-            names, keys = [], []
-            for text in part.column(1).to_pylist():
-                shingles = shingle_set(text or "")
-                if len(shingles) and (name := set_class(shingles)) not in seen:
-                    seen.add(name)
-                    keys.append(segment_keys(shingles, common.value, similarity))
-                    names.append(np.full(len(keys[-1]), name))
-            if names:
-                columns = np.concatenate(keys).view("int64"), np.concatenate(names)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=schema)
+
+        def keys(name, shingles):
+            if name in seen or not len(shingles):
+                return None
+            seen.add(name)
+            return segment_keys(shingles, common.value, similarity).view("int64")
+
+        def function(doc_ids, texts):
+            sets = [shingle_set(text or "") for text in texts]
+            names = list(map(set_class, sets))
+            return {"doc_id": doc_ids, "n_shingles": list(map(len, sets)), "name": names, "keys": list(map(keys, names, sets))}
+
+        return function
+
+    return map_texts(texts, start, schema)
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """``hub, name``: sets that share an index key meet at the same hub, the key's set with the smallest name."""
+    hubbed = pa.schema([("hub", pa.int64()), ("name", pa.int64())])
 
     def meet(batches):
         # Rows come sorted: a key's smallest name is its first, and remains its hub in later batches.
@@ -161,8 +171,7 @@ def _meetings(texts: DataFrame, similarity: int) -> DataFrame:
             met = hubs != names
             yield pa.RecordBatch.from_arrays([pa.array(hubs[met]), pa.array(names[met])], schema=hubbed)
 
-    kind = from_arrow_schema(schema)
-    keyed = texts.mapInArrow(index, kind).repartition("key").sortWithinPartitions("key", "name")
+    keyed = members.select(F.explode("keys").alias("key"), "name").repartition("key").sortWithinPartitions("key", "name")
     return keyed.mapInArrow(meet, from_arrow_schema(hubbed)).distinct()
 
 
@@ -254,17 +263,8 @@ def near_duplicates(
     hub's sets are compared exactly, in blocks, and only what they join is kept.
     """
     texts = documents(docs, id_column, text_column)
-    named = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64())])
-
-    def name():
-        def function(doc_ids, texts):
-            sets = [shingle_set(text or "") for text in texts]
-            return {"doc_id": doc_ids, "n_shingles": list(map(len, sets)), "name": list(map(set_class, sets))}
-
-        return function
-
-    members = materialize(map_texts(texts, name, named), "shingle-sets")
-    meetings = materialize(_meetings(texts, similarity), "meetings")
+    members = materialize(_index(texts, similarity), "shingle-sets")
+    meetings = materialize(_meetings(members), "meetings")
 
     first = members.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     chosen = meetings.select("name").union(meetings.select("hub")).distinct().join(first, "name")
