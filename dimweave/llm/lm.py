@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
 The probability of a word is that of its class, given the words before it,
-times that of the word within its class. Classes come from a softmax over
-weights of hashed features: the previous word, the pair before, and the word
-before the previous one (a skip). Frequent words have classes of their own; the
+times that of the word within its class. A class is chosen in two small steps,
+first its family, then its place there, each by a softmax over weights of hashed
+features: the previous word, the pair before, and the word before the previous
+one (a skip). Frequent words have classes of their own; the
 others share classes by their endings, which tell languages and word kinds
 apart. Within a class, words follow their smoothed counts.
 """
@@ -26,10 +27,13 @@ from dimweave.workspace import materialize
 
 #: The token after the last word; no word holds white space.
 END = "\n"
-OWN_CLASSES, SHARED_CLASSES = 48, 80
+OWN_CLASSES, SHARED_CLASSES = 48, 96
 CLASSES = OWN_CLASSES + SHARED_CLASSES
-#: Slots of each of the three kinds of features.
+#: Classes of a family, and families.
+WIDTH = 12
+#: Slots of each of the three kinds of features. Each has a row of weights for families, and one for each family's classes.
 SLOTS = 1 << 12
+ROWS = 3 * SLOTS * (1 + WIDTH)
 ROUNDS = 2
 STEP_TOKENS = 4096
 RATE = 0.5
@@ -56,8 +60,8 @@ class _Reader:
         codes = np.fromiter(map(seen.__getitem__, words), "int64", len(words))
         return codes >> 32, codes & 0xFFFFFFFF
 
-    def examples(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of all tokens, and the feature slots of their places (three columns)."""
+    def examples(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Classes of all tokens; then the two choices that each stands for, and the weight rows (three) that decide each."""
         classes, hashes = self.codes([word for words in texts for word in words])
         first = np.cumsum([0, *map(len, texts)])[:-1]
         before = np.append(0, hashes[:-1])
@@ -65,33 +69,42 @@ class _Reader:
         skip = np.append(0, before[:-1])
         skip[first] = 0
         pair = (before * 31 + skip * 1_000_003) >> 7
-        return classes, np.stack([before % SLOTS, SLOTS + skip % SLOTS, 2 * SLOTS + pair % SLOTS], 1)
+        slots = np.stack([before % SLOTS, SLOTS + skip % SLOTS, 2 * SLOTS + pair % SLOTS], 1) * (1 + WIDTH)
+        family, place = np.divmod(classes, WIDTH)
+        rows = np.stack([slots, slots + 1 + family[:, None]], 1)
+        return classes, np.stack([family, place], 1).ravel(), rows.reshape(-1, 3)
 
 
-def _log_softmax(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    scores = weights[slots[:, 0]] + weights[slots[:, 1]] + weights[slots[:, 2]]
+def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    scores = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]]
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def gradient_step(weights: np.ndarray, scale: np.ndarray, classes: np.ndarray, slots: np.ndarray) -> None:
-    """One update of the weights in place; ``scale`` sums each slot's squared gradients."""
-    error = -np.exp(_log_softmax(weights, slots))
-    error[np.arange(len(classes)), classes] += 1
-    for column in slots.T:
-        order = np.argsort(column, kind="stable")
+def gradient_step(weights: np.ndarray, scale: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> None:
+    """One update of the weights in place; ``scale`` sums each row's squared gradients."""
+    error = -np.exp(_log_softmax(weights, rows))
+    error[np.arange(len(choices)), choices] += 1
+    for column in rows.T:
+        order = np.argsort(column)
         starts = np.flatnonzero(np.diff(column[order], prepend=-1))
         change = np.add.reduceat(error[order], starts)
-        rows = column[order][starts]
-        scale[rows] += (change**2).sum(1)
-        weights[rows] += RATE * change / np.sqrt(scale[rows])[:, None]
+        changed = column[order][starts]
+        scale[changed] += (change**2).sum(1)
+        weights[changed] += RATE * change / np.sqrt(scale[changed])[:, None]
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    ends = np.arange(len(values) + 1, dtype="int32") * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel(), pa.float32()))
 
 
 def _train(texts: DataFrame, own: dict[str, int]) -> np.ndarray:
     """Weights of the class softmax. Each round covers its share of the texts; its tasks' updates are averaged."""
     context = texts.sparkSession.sparkContext
-    weights = np.zeros((3 * SLOTS, CLASSES), "float32")
-    schema = pa.schema([("slot", pa.int32()), ("seen", pa.float64()), ("change", pa.list_(pa.float32()))])
+    weights = np.zeros((ROWS, WIDTH), "float32")
+    schema = pa.schema([("row", pa.int32()), ("seen", pa.float64()), ("change", pa.list_(pa.float32()))])
     for turn in range(ROUNDS):
         shared = context.broadcast(weights)
 
@@ -99,34 +112,34 @@ def _train(texts: DataFrame, own: dict[str, int]) -> np.ndarray:
             reader, own_weights = _Reader(own), shared.value.copy()
             scale, seen = np.full(len(own_weights), 1.0), np.zeros(len(own_weights))
             for part in (part for batch in batches for part in slices(batch)):
-                classes, slots = reader.examples([tokens(text or "") for text in part.column(1).to_pylist()])
-                seen += np.bincount(slots.ravel(), minlength=len(seen))
-                for at in range(0, len(classes), STEP_TOKENS):
-                    gradient_step(own_weights, scale, classes[at : at + STEP_TOKENS], slots[at : at + STEP_TOKENS])
+                _, choices, needed = reader.examples([tokens(text or "") for text in part.column(1).to_pylist()])
+                seen += np.bincount(needed.ravel(), minlength=ROWS)
+                for at in range(0, len(choices), 2 * STEP_TOKENS):
+                    gradient_step(own_weights, scale, choices[at : at + 2 * STEP_TOKENS], needed[at : at + 2 * STEP_TOKENS])
             for rows in np.array_split(np.flatnonzero(seen), 8):
                 change = (own_weights[rows] - shared.value[rows]) * seen[rows, None]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int32()), pa.array(seen[rows]), pa.array(list(change), pa.list_(pa.float32()))], schema=schema
+                    [pa.array(rows, pa.int32()), pa.array(seen[rows]), _lists(change)], schema=schema
                 )
 
         def average(batches):
-            total, seen = np.zeros((3 * SLOTS, CLASSES)), np.zeros(3 * SLOTS)
+            total, seen = np.zeros((ROWS, WIDTH)), np.zeros(ROWS)
             for batch in batches:
                 rows = batch.column(0).to_numpy()
                 np.add.at(seen, rows, batch.column(1).to_numpy())
-                np.add.at(total, rows, batch.column(2).flatten().to_numpy().reshape(-1, CLASSES))
+                np.add.at(total, rows, batch.column(2).flatten().to_numpy().reshape(-1, WIDTH))
             rows = np.flatnonzero(seen)
             mean = (total[rows] / seen[rows, None]).astype("float32")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int32()), pa.array(seen[rows]), pa.array(list(mean), pa.list_(pa.float32()))], schema=schema
+                [pa.array(rows, pa.int32()), pa.array(seen[rows]), _lists(mean)], schema=schema
             )
 
         kind = from_arrow_schema(schema)
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
-        # A slot's updates meet in one task; there are as many as tasks have sent.
-        updates = part.mapInArrow(run, kind).repartition("slot").mapInArrow(average, kind).toPandas()
-        if len(updates):
-            weights[updates["slot"]] += np.stack(updates["change"])
+        # A row's updates meet in one task; there are as many as tasks have sent.
+        updates = part.mapInArrow(run, kind).repartition("row").mapInArrow(average, kind).toArrow()
+        for batch in updates.to_batches():
+            weights[batch.column(0).to_numpy()] += batch.column(2).flatten().to_numpy().reshape(-1, WIDTH)
     return weights
 
 
@@ -165,12 +178,12 @@ def score_texts(
 
         def function(doc_ids, texts):
             split = [tokens(text or "") for text in texts]
-            classes, slots = reader.examples(split)
-            scores = np.empty(len(classes))
-            for at in range(0, len(classes), STEP_TOKENS):
-                part = classes[at : at + STEP_TOKENS]
-                logs = _log_softmax(weights.value, slots[at : at + STEP_TOKENS])
-                scores[at : at + STEP_TOKENS] = logs[np.arange(len(part)), part] / np.log(10) + within[part]
+            classes, choices, rows = reader.examples(split)
+            logs = np.empty(len(choices))
+            for at in range(0, len(choices), 2 * STEP_TOKENS):
+                part = choices[at : at + 2 * STEP_TOKENS]
+                logs[at : at + len(part)] = _log_softmax(weights.value, rows[at : at + len(part)])[np.arange(len(part)), part]
+            scores = logs.reshape(-1, 2).sum(1) / np.log(10) + within[classes]
             sizes = list(map(len, split))
             starts = np.cumsum([0, *sizes])[:-1]
             return {"doc_id": doc_ids, "n_tokens": sizes, "class_score": np.add.reduceat(scores, starts)}
