@@ -76,22 +76,28 @@ class _Reader:
 
 
 def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    """Log probabilities, a column for each choice to make."""
+    scores = weights.take(rows[:, 0], 0)
+    scores += weights.take(rows[:, 1], 0)
+    scores += weights.take(rows[:, 2], 0)
+    scores = scores.T.copy()
+    scores -= scores.max(0)
+    scores -= np.log(np.exp(scores).sum(0))
+    return scores
 
 
 def gradient_step(weights: np.ndarray, scale: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> None:
     """One update of the weights in place; ``scale`` sums each row's squared gradients."""
     error = -np.exp(_log_softmax(weights, rows))
-    error[np.arange(len(choices)), choices] += 1
+    error[choices, np.arange(len(choices))] += 1
     for column in rows.T:
         order = np.argsort(column)
-        starts = np.flatnonzero(np.diff(column[order], prepend=-1))
-        change = np.add.reduceat(error[order], starts)
-        changed = column[order][starts]
-        scale[changed] += (change**2).sum(1)
-        weights[changed] += RATE * change / np.sqrt(scale[changed])[:, None]
+        changed = column[order]
+        ends = np.flatnonzero(np.diff(changed, append=-1))
+        sums = np.cumsum(error.take(order, 1), 1, dtype="float64").take(ends, 1)
+        change, changed = np.diff(sums, prepend=0), changed[ends]
+        scale[changed] += (change**2).sum(0)
+        weights[changed] += (RATE * change / np.sqrt(scale[changed])).T.astype("float32")
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -182,7 +188,7 @@ def score_texts(
             logs = np.empty(len(choices))
             for at in range(0, len(choices), 2 * STEP_TOKENS):
                 part = choices[at : at + 2 * STEP_TOKENS]
-                logs[at : at + len(part)] = _log_softmax(weights.value, rows[at : at + len(part)])[np.arange(len(part)), part]
+                logs[at : at + len(part)] = _log_softmax(weights.value, rows[at : at + len(part)])[part, np.arange(len(part))]
             scores = logs.reshape(-1, 2).sum(1) / np.log(10) + within[classes]
             sizes = list(map(len, split))
             starts = np.cumsum([0, *sizes])[:-1]

@@ -42,5 +42,5 @@ def test_gradient_steps_raise_the_likelihood():
     for _ in range(200):
         lm.gradient_step(weights, scale, classes, slots)
     logs = lm._log_softmax(weights, slots)
-    assert np.exp(logs[np.arange(2_000), classes]).mean() > 0.9
-    assert np.allclose(np.exp(logs).sum(1), 1, atol=1e-4)
+    assert np.exp(logs[classes, np.arange(2_000)]).mean() > 0.9
+    assert np.allclose(np.exp(logs).sum(0), 1, atol=1e-4)
