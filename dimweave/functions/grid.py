@@ -10,16 +10,19 @@ decimal rendering instead and disagree on such values.
 The expression is flat native arithmetic, so it stays in generated code and
 stays small when the optimizer copies it into a pushed-down filter:
 
-* ``y = |x| * 10**decimals`` is rounded once; ``y`` differs from the exact
+* ``|x|`` is split into its whole part and its fraction ``r``, both exact, and
+  only the fraction is rounded.
+* ``y = r * 10**decimals`` is rounded once; ``y`` differs from the exact
   product by at most half an ulp, so unless ``y`` lies within an ulp of a
   half (``f + 0.5``) the rounding of ``y`` is the rounding of the product.
-* Near a half, the exact sign of ``|x| * 10**decimals - (f + 0.5)`` decides.
-  With a Veltkamp split ``|x| = hi + lo`` (``hi`` has 26 significant bits),
+* Near a half, the exact sign of ``r * 10**decimals - (f + 0.5)`` decides.
+  With a Veltkamp split ``r = hi + lo`` (``hi`` has 26 significant bits),
   ``hi * scale`` and ``lo * scale`` are exact, ``hi * scale - (f + 0.5)`` is
   exact (the operands are within a factor of two), and the sign of a rounded
   sum of two doubles is the sign of their exact sum.  A true tie goes to even.
 * The integer result is written with exactly ``decimals`` digits; a negative
   input keeps its sign even when it rounds to zero (``-0.000``).
+* From 2**63 on, a double has no fraction and only its digits are written.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from pyspark.sql import functions as F
 from dimweave.functions._col import as_col
 
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's constant for doubles
-_EXACT_LIMIT = 1.0e12  # beyond this a value is not a coordinate
 _TWO_ULPS = 2.0 ** -51  # relative width of the band around a half that is checked exactly
 
 
@@ -40,7 +42,8 @@ def grid_coordinate(c, decimals: int = 3) -> Column:
     unit = 10 ** decimals
     x = as_col(c).try_cast("double")
     a = F.abs(x)
-    m = F.when(a < _EXACT_LIMIT, a).otherwise(F.lit(0.0))
+    whole = F.floor(a)
+    m = a - whole.cast("double")
     y = m * scale
     f = F.floor(y)
     d = y - f
@@ -53,21 +56,20 @@ def grid_coordinate(c, decimals: int = 3) -> Column:
         F.when(~near_half, d > 0.5)
         .when(exact_side > 0, True)
         .when(exact_side < 0, False)
-        .otherwise(f % 2 != 0)
+        .otherwise((f if decimals else whole) % 2 != 0)
     )
     k = f + F.when(up, 1).otherwise(0)
     negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
-    whole = F.floor(k / unit) if decimals else k
     body = F.concat(
         F.when(negative, F.lit("-")).otherwise(F.lit("")),
-        whole.cast("string"),
+        (whole + F.when(k == unit, 1).otherwise(0)).cast("string"),
         F.lit("." if decimals else ""),
         F.lpad((k % unit).cast("string"), decimals, "0") if decimals else F.lit(""),
     )
     fallback = F.regexp_replace(F.format_number(x, decimals), ",", "")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-        .when(a < _EXACT_LIMIT, body)
+        .when(a < 2.0**63, body)
         .otherwise(fallback)
     )
 

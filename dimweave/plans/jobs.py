@@ -378,8 +378,12 @@ def run_city(
     namespace: str = "city",
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
+    strict: bool = False,
 ) -> CityLoad:
-    """Land, profile, clean, build and write the eight city tables, then check them.
+    """Land, profile, clean, build and check the eight city tables, then replace the old ones.
+
+    Profiles and checks are written under ``root/reports``.  Violations are
+    logged; with ``strict`` they raise ``ValueError`` and the old tables stay.
 
     Tables go to ``namespace`` (external Parquet under ``root``) or, with
     ``jdbc_url``, are appended to same-named database tables by column name.
@@ -392,24 +396,32 @@ def run_city(
     listings = spark.read.parquet(landed["rental_listings"])
     weather = spark.read.parquet(landed["weather_daily"])
     raw = {"crime_complaints": crimes, "rental_listings": listings, "weather_daily": weather}
+
+    def written(name, report):
+        path = new_version(f"{root.rstrip('/')}/reports/{name}")
+        write_parquet(report, path)
+        return spark.read.parquet(path)
+
     profiles = {
-        "shape": P.profile_shape(raw),
-        "duplicates": P.profile_duplicates(raw),
-        "nulls": P.profile_nulls(raw),
+        "shape": written("shape", P.profile_shape(raw)),
+        "duplicates": written("duplicates", P.profile_duplicates(raw)),
+        "nulls": written("nulls", P.profile_nulls(raw)),
     }
     clean, rejects = C.clean_listings(listings)
     write_parquet(rejects, new_version(f"{root.rstrip('/')}/quarantine/rental_listings"))
     cal = C.calendar_dim(spark)
 
     if jdbc_url is None:
-        T.reset_namespace(spark, namespace, root)
-        T.reset_tables(spark, namespace, S.CITY_MODEL)
+        T.create_namespace(spark, namespace, root)
+        staged = {s.name: f"{s.name}__next" for s in S.CITY_MODEL}
+        for s in S.CITY_MODEL:
+            T.create_table(spark, namespace, s, staged[s.name])
 
         def put(name, df):
-            T.append(spark, f"{namespace}.{name}", df)
+            T.append(spark, f"{namespace}.{staged[name]}", df)
 
         def get(name):
-            return spark.table(f"{namespace}.{name}")
+            return spark.table(f"{namespace}.{staged[name]}")
     else:
         props = jdbc_properties or {}
 
@@ -452,6 +464,16 @@ def run_city(
             ]
         ),
     }
+    checks = {name: written(name, report) for name, report in checks.items()}
+    violated = {"not_null": "violations > 0", "keys": "repeated_keys > 0 OR null_keys > 0", "references": "orphans > 0"}
+    failed = [f"{name}: {row.asDict()}" for name, rule in violated.items() for row in checks[name].where(rule).collect()]
+    for line in failed:
+        log.warning("city model check failed, %s", line)
+    if failed and strict:
+        raise ValueError(f"city model checks failed: {'; '.join(failed)}")
+    if jdbc_url is None:
+        T.switch_tables(spark, namespace, staged)
+        tables = {s.name: spark.table(f"{namespace}.{s.name}") for s in S.CITY_MODEL}
     from functools import reduce
 
     counts = reduce(

@@ -35,6 +35,12 @@ def reset_namespace(spark: SparkSession, namespace: str, root: str) -> str:
             if (t.tableType or "").upper() != "EXTERNAL":
                 raise ValueError(f"{namespace}.{t.name} is a managed table; it is not dropped")
             spark.sql(f"DROP TABLE {_q(namespace + '.' + t.name)}")
+    return create_namespace(spark, namespace, root)
+
+
+def create_namespace(spark: SparkSession, namespace: str, root: str) -> str:
+    """Create ``namespace`` under ``root`` unless it exists; returns its folder."""
+    if spark.catalog.databaseExists(namespace):
         return namespace_location(spark, namespace)
     location = f"{root.rstrip('/')}/{namespace}-{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {_q(namespace)} LOCATION '{location}'")
@@ -104,6 +110,13 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     spark.catalog.refreshTable(table)
 
 
+def switch_tables(spark: SparkSession, namespace: str, staged: dict[str, str]) -> None:
+    """Let each ``{name: staged name}`` table take the place of the one called ``name``, whose files stay."""
+    for name, new in staged.items():
+        spark.sql(f"DROP TABLE IF EXISTS {_q(f'{namespace}.{name}')}")
+        spark.sql(f"ALTER TABLE {_q(f'{namespace}.{new}')} RENAME TO {_q(f'{namespace}.{name}')}")
+
+
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """``table_name, rows`` for each {label: table}, counted by Spark."""
     from functools import reduce

@@ -51,6 +51,8 @@ def test_grid_matches_exact_formatting(spark):
         frac = rng.randint(0, 99999)
         values.append(f"{whole}.{frac:05d}"[:-1] + rng.choice("05"))
     values += [f"{rng.uniform(-200, 200):.9f}" for _ in range(3000)]
+    values += [repr(rng.uniform(-1, 1) * 10 ** rng.randint(3, 18)) for _ in range(1000)]
+    values += ["0.9996", "-9.9995", "1234567890123.0625", "4503599627370495.5"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r["v"]: r["g"] for r in df.select("v", grid_coordinate("v").alias("g")).collect()}
     for v in values:

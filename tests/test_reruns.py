@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimweave.operators.quality import Check, run_checks
 from dimweave.plans import jobs
 from dimweave.sinks import tables
-from dimweave.sinks.files import write_partitioned
+from dimweave.sinks.files import write_csv_quoted, write_partitioned
 from dimweave.spec import spec
 from dimweave.streaming import hourly, ledger
+from tests.conftest import data_dir
 
 
 def play(ts, **values):
@@ -72,3 +74,22 @@ def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
     write_partitioned(rows, str(tmp_path / "out"), "year")
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(list((tmp_path / "out" / "year=2019").glob("*.parquet"))) > 3
+
+
+def test_failed_city_checks_leave_the_old_tables(spark, tmp_path):
+    names = ("crime_complaints", "rental_listings", "weather_daily")
+    raw = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet") for n in names}
+    for name, rows in raw.items():
+        write_csv_quoted(rows, str(tmp_path / name))
+    # A made-up complaint without a report date.
+    undated = raw["crime_complaints"].limit(1).withColumn("RPT_DT", F.lit("unknown"))
+    write_csv_quoted(raw["crime_complaints"].union(undated), str(tmp_path / "undated"))
+    rest = [str(tmp_path / n) for n in names[1:]] + [str(tmp_path / "model"), "city_switch"]
+    jobs.run_city(spark, str(tmp_path / names[0]), *rest)
+    before = spark.table("city_switch.crime").count()
+    assert before == raw["crime_complaints"].count()
+    with pytest.raises(ValueError, match="rpt_date_id"):
+        jobs.run_city(spark, str(tmp_path / "undated"), *rest, strict=True)
+    assert spark.table("city_switch.crime").count() == before
+    jobs.run_city(spark, str(tmp_path / "undated"), *rest)
+    assert spark.table("city_switch.crime").count() == before + 1

@@ -132,3 +132,14 @@ def test_column_violations_count_nulls_and_lengths(spark):
     df = spark.createDataFrame([(1, "Ann"), (2, None), (3, "Bartholomew"), (4, "Zoë")], "id int, name string")
     got = {(r["column_name"], r["rule"]): r["violations"] for r in column_violations(df, "people", ["name", "id"], {"name": 5}).collect()}
     assert got == {("name", "not_null"): 1, ("id", "not_null"): 0, ("name", "max_length_5"): 1}
+
+
+def test_staging_tells_keys_apart_by_case(spark, tmp_path):
+    # Made-up records whose keys differ only in case.
+    (tmp_path / "rows.json").write_text('{"userid": "1", "userId": "2", "X": 5}\n{"USERID": "3", "userid": "4"}\n{"x": null, "X": 6}\n')
+    wanted = S.spec("staged", "userId string, x int")
+    staged = src.stage_json_auto(spark, str(tmp_path), wanted)
+    assert sorted(map(tuple, staged.collect()), key=str) == [("2", 5), ("3", None), (None, None)]
+    lines = spark.createDataFrame([('{"a": 1, "A": 2}',), ('{"A": 3}',)], "value string")
+    by_path = src.stage_json_paths(lines, ["$.a", "$.A"], S.spec("staged", "low int, high int"))
+    assert sorted(map(tuple, by_path.collect()), key=str) == [(1, 2), (None, 3)]
