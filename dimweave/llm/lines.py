@@ -1,13 +1,19 @@
-"""Removing lines that repeat an earlier line of the corpus, but for one word.
+"""Removing lines that repeat an earlier line of the corpus, but for a few words.
 
-Two lines are within one edit if a word changed, or if one has a word more. A
-line is expanded into keys that such lines share: itself with each word left
-blank, and itself with each word left out. Lines that meet at a key are checked
-word by word.
+An edit changes, adds or leaves out a word. Lines of less than 8 words must be
+equal; from there on, one more edit is allowed each time the length doubles.
+
+Lines that allow one edit are expanded into keys that such lines share: the line
+with each word left blank, and with each word left out. Longer lines are cut
+into one part more than they allow edits, so one part stays whole. It is looked
+up in lines of similar length, near the place where it was. Lines that meet at a
+key are checked word by word.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +26,14 @@ from dimweave.llm.texts import documents, map_texts
 from dimweave.workspace import materialize
 
 _KEYS = pa.schema([("key", pa.int64()), ("kind", pa.int8()), ("doc_id", pa.int64()), ("line_no", pa.int32())])
-BLANK, SHORTER, WHOLE = range(3)
+BLANK, SHORTER, WHOLE, PART, LOOKUP = range(5)
+#: Words from which a line may differ in one word, and in two.
+ONE_EDIT, TWO_EDITS = 8, 16
+
+
+def edits_allowed(size: int) -> int:
+    """Edits that still make a repeat, by the words of the shorter line: 1 from 8 words, 2 from 16, 3 from 32."""
+    return max(0, size.bit_length() - 3)
 
 
 def edit_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -37,14 +50,58 @@ def edit_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return keys.view("int64"), np.repeat(np.array([BLANK, SHORTER, WHOLE], "int8"), [n, n, 1])
 
 
-def edits_apart(one: list[str], two: list[str]) -> int:
-    """0 or 1 if the word lists are equal or within one edit; otherwise 2."""
-    if one == two:
-        return 0
-    if abs(len(one) - len(two)) > 1:
-        return 2
-    same = next((i for i, (a, b) in enumerate(zip(one, two)) if a != b), min(len(one), len(two)))
-    return 1 if one[same + (len(one) >= len(two)) :] == two[same + (len(two) >= len(one)) :] else 2
+@lru_cache(4096)
+def _parts(size: int) -> tuple[np.ndarray, ...]:
+    """Start, end, name and kind of the keys of a line with ``size`` words.
+
+    A ``PART`` is named by the size of its line and its number. If an edit before
+    or after a part moves it, the other edits must make up for the difference in
+    size; this bounds where a ``LOOKUP`` has to search.
+    """
+    rows = []
+    for other in range(size, TWO_EDITS - 1, -1):
+        edits, longer = edits_allowed(other), size - other
+        if longer > edits:
+            break
+        cuts = [other * i // (edits + 1) for i in range(edits + 2)]
+        for i, (at, end) in enumerate(zip(cuts, cuts[1:])):
+            name = other << 8 | i
+            if not longer:
+                rows.append((at, end, name, PART))
+            first = max(at - i, at + longer - (edits - i), 0)
+            last = min(at + i, at + longer + (edits - i), size - (end - at))
+            rows += [(k, k + end - at, name, LOOKUP) for k in range(first, last + 1)]
+    starts, ends, names, kinds = np.array(rows, "int64").reshape(-1, 4).T
+    return starts, ends, names.astype("uint64"), kinds.astype("int8")
+
+
+def part_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a line and their kinds. Of lines within the edits allowed, the longer has a ``LOOKUP`` equal to a ``PART`` of the other."""
+    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
+    starts, ends, names, kinds = _parts(len(words))
+    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), pow(int(_ODD[1]), -1, 1 << 64), "uint64")))
+    power = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _ODD[1], "uint64")))
+    before = np.append(np.uint64(0), np.cumsum(_mix(hashes) * power[:-1], dtype="uint64"))
+    content = (before[ends] - before[starts]) * back[starts]
+    return _mix(_mix(content) ^ names * _ODD[3]).view("int64"), kinds
+
+
+def edits_apart(one: list[str], two: list[str], most: int) -> int:
+    """The least number of edits between two word lists, or ``most + 1`` if it is larger."""
+    n, m = len(one), len(two)
+    reach: dict[int, int] = {}  # by how far ``two`` is ahead: the words of ``one`` that so many edits get through
+    for edits in range(most + 1):
+        further = {}
+        for ahead in range(max(-edits, -n), min(edits, m) + 1):
+            at = max(reach.get(ahead, -1) + 1, reach.get(ahead - 1, -1), reach.get(ahead + 1, -1) + 1) if edits else 0
+            at = min(at, n, m - ahead)
+            while at < n and at + ahead < m and one[at] == two[at + ahead]:
+                at += 1
+            if at == n and at + ahead == m:
+                return edits
+            further[ahead] = at
+        reach = further
+    return most + 1
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -55,12 +112,13 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every line with an earlier line of the corpus that is equal or within one word's edit.
+    """Every line with an earlier line of the corpus that is equal or within the edits that its length allows.
 
     Earlier means a smaller document ID, or the same document and a smaller line
     number; IDs must be distinct. Returns ``doc_id, line_no``, the earliest such
-    line found as ``keep_doc_id, keep_line_no``, and ``edits`` (0 or 1). White
-    space does not count. Lines without a word, and null texts, never repeat.
+    line found as ``keep_doc_id, keep_line_no``, and ``edits``, how many words
+    apart they are. White space does not count. Lines without a word, and null
+    texts, never repeat.
     """
     texts = documents(docs, id_column, text_column)
     place = F.struct("doc_id", "line_no")
@@ -69,17 +127,31 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     halves = [(size / 2).cast("int"), ((size - 1) / 2).cast("int")]
     ends = [F.xxhash64(F.lit(k), F.slice("words", *part)) for h in halves for k, part in enumerate(((F.lit(1), h), (size - h + 1, h)))]
     lines = materialize(
-        _lines(texts).select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), F.array_distinct(F.array(*ends)).alias("ends")),
+        _lines(texts).select(
+            "doc_id",
+            "line_no",
+            F.xxhash64("words").alias("h1"),
+            F.xxhash64(F.lit(1), "words").alias("h2"),
+            F.when(size.between(ONE_EDIT, TWO_EDITS), F.array_distinct(F.array(*ends))).alias("ends"),
+            (size >= TWO_EDITS).alias("long"),
+        ),
         "lines",
     )
-    firsts = materialize(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no", "ends")).alias("first")).select("h1", "h2", "first.*"), "first-lines")
+    firsts = materialize(
+        lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no", "ends", "long")).alias("first")).select("h1", "h2", "first.*"), "first-lines"
+    )
     ended = firsts.select(F.explode("ends").alias("end"), place.alias("place"))
     shared = ended.groupBy("end").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("end")
-    near = ended.join(shared, "end").select("place.*").distinct()
+    near = ended.join(shared, "end").select("place.*").unionAll(firsts.where("long").select("doc_id", "line_no")).distinct()
 
     def start():
+        def keys_of(words):
+            some = [edit_keys(words)] if ONE_EDIT <= len(words) <= TWO_EDITS else []
+            some += [part_keys(words)] if len(words) >= TWO_EDITS else []
+            return map(np.concatenate, zip(*some))
+
         def function(doc_ids, lines, numbers):
-            keys, kinds = zip(*(edit_keys(line.split("\x00")) for line in lines))
+            keys, kinds = zip(*(keys_of(line.split("\x00")) for line in lines))
             sizes = list(map(len, keys))
             return {
                 "key": np.concatenate(keys),
@@ -94,37 +166,47 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _lines(texts).join(near, ["doc_id", "line_no"]).select("doc_id", F.array_join("words", "\x00").alias("line"), "line_no"), "near-lines"
     )
     keys = materialize(map_texts(open_lines, start, _KEYS), "edit-keys")
+    single = keys.where(F.col("kind") <= WHOLE)
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, place))
-    met = keys.groupBy("key").agg(
+    met = single.groupBy("key").agg(
         F.count("*").alias("n"), earliest(BLANK).alias("blank"), earliest(SHORTER).alias("shorter"), earliest(WHOLE).alias("whole")
     )
     other = F.when(F.col("kind") == BLANK, F.col("blank")).when(F.col("kind") == SHORTER, F.col("whole")).otherwise(F.col("shorter"))
-    pairs = (
-        keys.join(met.where("n > 1"), "key")
-        .select(place.alias("place"), other.alias("keep"))
-        .where("keep < place")
-        .groupBy("place")
-        .agg(F.min("keep").alias("keep"))
-    )
+    one_edit = single.join(met.where("n > 1"), "key").select(place.alias("place"), other.alias("keep")).where("keep < place")
+    part, lookup = (keys.where(F.col("kind") == kind).select("key", place.alias(name)) for kind, name in ((PART, "one"), (LOOKUP, "two")))
+    more_edits = part.join(lookup, "key").where("one <> two").select(F.greatest("one", "two").alias("place"), F.least("one", "two").alias("keep"))
+    pairs = one_edit.unionAll(more_edits).distinct()
     line_at = lambda name: open_lines.select(place.alias(name), F.col("line").alias(f"line_{name}"))
     compared = pairs.join(line_at("place"), "place").join(line_at("keep"), "keep")
-    checked = pa.schema([(n, t) for side in ("", "keep_") for n, t in ((f"{side}doc_id", pa.int64()), (f"{side}line_no", pa.int32()))])
+    checked = pa.schema(
+        [(n, t) for side in ("", "keep_") for n, t in ((f"{side}doc_id", pa.int64()), (f"{side}line_no", pa.int32()))] + [("edits", pa.int32())]
+    )
 
     def compare(batches):
         for batch in batches:
-            one, two = (column.to_pylist() for column in batch.columns[4:])
-            keep = [edits_apart(a.split("\x00"), b.split("\x00")) == 1 for a, b in zip(one, two)]
-            yield pa.RecordBatch.from_arrays(batch.columns[:4], schema=checked).filter(pa.array(keep, pa.bool_()))
-
-    edited = compared.select(
-        "place.doc_id", "place.line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), "line_place", "line_keep"
-    ).mapInArrow(compare, from_arrow_schema(checked))
+            edits, keep = [], []
+            for one, two in zip(*(column.to_pylist() for column in batch.columns[4:])):
+                one, two = one.split("\x00"), two.split("\x00")
+                most = edits_allowed(min(len(one), len(two)))
+                edits.append(edits_apart(one, two, most))
+                keep.append(edits[-1] <= most)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(edits, pa.int32())], schema=checked).filter(pa.array(keep, pa.bool_()))
+
+    edited = (
+        compared.select(
+            "place.doc_id", "place.line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), "line_place", "line_keep"
+        )
+        .mapInArrow(compare, from_arrow_schema(checked))
+        .groupBy("doc_id", "line_no")
+        .agg(F.min(F.struct("keep_doc_id", "keep_line_no", "edits")).alias("keep"))
+        .select("doc_id", "line_no", "keep.*")
+    )
     kept = firsts.join(edited, ["doc_id", "line_no"], "left").select(
         "h1",
         "h2",
         F.coalesce("keep_doc_id", "doc_id").alias("keep_doc_id"),
         F.coalesce("keep_line_no", "line_no").alias("keep_line_no"),
-        F.when(F.col("keep_doc_id").isNull(), 0).otherwise(1).alias("edits"),
+        F.coalesce("edits", F.lit(0)).alias("edits"),
     )
     return (
         lines.join(kept, ["h1", "h2"])

@@ -91,5 +91,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the lines of all documents that repeat an earlier one, but for one word."""
+    """List the lines of all documents that repeat an earlier one, but for a few words if they are long."""
     return repeated_lines(table(spark, tables_dir, "documents"))

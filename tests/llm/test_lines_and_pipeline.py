@@ -14,32 +14,62 @@ SCHEMA = "doc_id long, text string"
 def test_edits_apart():
     pairs = {("a b c", "a b c"): 0, ("a b c", "a x c"): 1, ("a b c", "a c"): 1, ("c", "b c"): 1, ("a b", "b a"): 2, ("a b c", "b c d"): 2, ("a", "b"): 1}
     for (one, two), edits in pairs.items():
-        assert edits_apart(one.split(), two.split()) == edits_apart(two.split(), one.split()) == edits
+        assert edits_apart(one.split(), two.split(), 2) == edits_apart(two.split(), one.split(), 2) == edits
+    assert edits_apart(list("abcdef"), list("xyz"), 9) == 6 and edits_apart(list("abcdef"), list("xyz"), 3) == 4
+
+
+def test_short_lines_must_be_equal_and_long_ones_may_differ_in_places(spark):
+    long = [f"word{i}" for i in range(300)]
+    changed = lambda *at: " ".join("typo" if i in at else word for i, word in enumerate(long))
+    texts = [
+        "License: MIT\nLicense: Apache\nyes\nno\nLicense:  MIT",
+        " ".join(long),
+        changed(20, 250),
+        "typo " + changed(5, 90, 170, 290),
+        changed(*range(0, 300, 10)),
+        "the quick brown fox jumps over the lazy dog",
+        "the quick brown fox jumps over the lazy cat",
+        "the quick brown cat jumps over the lazy cow",
+    ]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(0, 5, 0, 1, 0), (2, 1, 1, 1, 2), (3, 1, 1, 1, 5), (6, 1, 5, 1, 1)]
+
+
+def _distance(one, two):
+    """Edits between two word lists, by the whole table of their beginnings."""
+    row = list(range(len(two) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(two, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
 
 
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(2)
-    texts = [None, "", " \n\t\n", "same line here\nsame  line here", "x", "y", "x " * 5_000, "x " * 4_999]
-    seeds = [[f"w{rng.randrange(30)}" for _ in range(rng.randrange(1, 9))] for _ in range(25)]
-    for _ in range(60):
+    texts = [None, "", " \n\t\n", "same line here\nsame  line here", "x", "y"]
+    seeds = [[f"w{rng.randrange(30)}" for _ in range(size)] for size in (1, 3, 6, 7, 8, 9, 12, 15, 16, 17, 24, 31, 32, 33, 50, 64, 70)]
+    for _ in range(80):
         lines = []
         for words in rng.choices(seeds, k=3):
             words = list(words)
-            for _ in range(rng.randrange(3)):
+            for _ in range(rng.randrange(5)):
                 at = rng.randrange(len(words) + 1)
                 words[at : at + rng.randrange(2)] = [f"w{rng.randrange(30)}"] * rng.randrange(2)
             lines.append(" ".join(words))
         texts.append("\n".join(lines))
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).selectExpr("*", "1 AS line_no", "'a' AS line")
     lines = [((i, k), line.split()) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"), 1) if line.split()]
+    allowed = lambda size: sum(size >= least for least in (8, 16, 32, 64))
     expected = set()
     for at, (place, words) in enumerate(lines):
-        if any(edits_apart(words, earlier) < 2 for _, earlier in lines[:at]):
+        if any(_distance(words, earlier) <= allowed(min(len(words), len(earlier))) for _, earlier in lines[:at]):
             expected.add(place)
     found = repeated_lines(docs).collect()
     assert {(r.doc_id, r.line_no) for r in found} == expected and len(found) == len(expected)
-    words = dict(lines)
-    assert all(edits_apart(words[r[:2]], words[r[2:4]]) <= 1 and r[2:4] < r[:2] for r in found)
+    assert all(r[2:4] < r[:2] for r in found)
+    repeats = spark.createDataFrame([(1, "x " * 5_000), (2, "x " * 4_999)], SCHEMA)
+    assert [tuple(r) for r in repeated_lines(repeats).collect()] == [(2, 1, 1, 1, 1)]
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
