@@ -9,6 +9,8 @@ character are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Words after which a random string is likely to be a secret.
 SENSITIVE = ("password", "passwd", "secret", "token", "api_key", "apikey", "credential", "bearer", "private", "auth")
-_CANDIDATE = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.I | re.A)
+_SENSITIVE = re.compile("|".join(SENSITIVE), re.I | re.A)
+_LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Characters, line ends included, that may lie between a sensitive word and a secret.
+REACH = 40
 
 #: Identifiers and words that often stand where a secret could.
 IDENTIFIERS = (
@@ -60,6 +65,22 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of 16 or more characters soon after a sensitive word, or after another candidate, as (start, end).
+
+    Keys and certificates are broken into lines, so what follows a candidate
+    after nothing but white space is one, too.
+    """
+    words = [m.end() for m in _SENSITIVE.finditer(text)]
+    last = -1
+    for m in _LONG_RUN.finditer(text):
+        at = bisect_right(words, m.start())
+        near = at and m.start() - words[at - 1] <= REACH
+        if near or last >= 0 and text[last : m.start()].isspace():
+            last = m.end()
+            yield m.span()
+
+
 def novelty(compressor, before: str, candidate: str, after: str) -> float:
     """Compressed bytes per character that a candidate adds to its surroundings."""
     around = f"{before} {after} ".encode()
@@ -89,11 +110,10 @@ def scan_secrets(
             found = format_spans(text)
             lower = text.lower()
             if any(word in lower for word in SENSITIVE):
-                for m in _CANDIDATE.finditer(text):
-                    at, end = m.span(1)
+                for at, end in candidates(text):
                     if any(s < end and at < e for s, _, e in found):
                         continue
-                    if novelty(compressor, text[max(0, at - CONTEXT) : at], m[1], text[end : end + CONTEXT]) >= min_novelty:
+                    if novelty(compressor, text[max(0, at - CONTEXT) : at], text[at:end], text[end : end + CONTEXT]) >= min_novelty:
                         found.append((at, 3, end))
             return [{"kind": KINDS[kind], "start": s, "end": e} for s, kind, e in sorted(found)]
 
