@@ -5,7 +5,8 @@ packing into another, drops the bins that held the same documents, and
 re-inserts the documents this displaced where they fit best. Documents are
 dealt into groups; several islands evolve packings of each group apart and send
 their best ones to a last crossover. Badly filled bins are then opened and
-their documents packed again in fewer groups.
+their documents packed again in fewer groups, until that hardly helps. No group
+grows beyond its bound, however many documents are left.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ POPULATION = 4
 GENERATIONS = 6
 #: A bin filled to this share is done and is not opened again.
 WELL_FILLED = 0.995
+#: If more than this share of the pieces is still in badly filled bins after a turn, other company will not fill them.
+WORTH_REPACKING = 0.9
 
 _PIECES = pa.schema(
     [(name, pa.int32() if name == "piece" else pa.int64()) for name in ("doc_id", "piece", "start", "length", "ids_crc32")]
@@ -124,8 +127,8 @@ def _first_packings(lengths, capacity: int, rng: random.Random):
         yield best_fit(lengths, [i for i in items if i not in early], begun, capacity)
 
 
-def _pack_groups(pieces: DataFrame, groups: int, capacity: int) -> DataFrame:
-    """``doc_id, piece, length, group, bin, offset, filled`` of one round."""
+def _pack_groups(pieces: DataFrame, groups: int, capacity: int, turn: int) -> DataFrame:
+    """``doc_id, piece, length, group, bin, offset, filled`` of one round. Each turn deals the pieces anew."""
     island_type = "group int, island int, doc_id long, piece int, length long, bin int"
 
     def on_island(key, rows):
@@ -157,7 +160,7 @@ def _pack_groups(pieces: DataFrame, groups: int, capacity: int) -> DataFrame:
         return rows.assign(filled=[filled[k] for k in rows["bin"]])
 
     dealt = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece", F.lit(groups)), F.lit(groups)).cast("int").alias("group"),
+        F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("int").alias("group"),
         F.explode(F.lit(list(range(ISLANDS)))).alias("island"),
         "doc_id",
         "piece",
@@ -180,16 +183,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GRO
     ``doc_id`` and ``piece`` together must be distinct.
     """
     done, rest, turn = [], pieces.select("doc_id", "piece", "length"), 0
-    groups = max(1, -(-pieces.count() // group_pieces))
+    left = pieces.count()
+    groups = max(1, -(-left // group_pieces))
     while True:
-        packed = materialize(_pack_groups(rest, groups, capacity), "packing")
-        final = F.lit(True) if groups == 1 else F.col("filled") >= WELL_FILLED * capacity
+        packed = materialize(_pack_groups(rest, groups, capacity, turn), "packing")
+        open_bins = F.col("filled") < WELL_FILLED * capacity
+        before, left = left, packed.where(open_bins).count() if groups > 1 else 0
+        last = left > WORTH_REPACKING * before or not left
+        final = F.lit(True) if last else ~open_bins
         number = (F.lit(turn).cast("long") * (1 << 56)) + F.col("group").cast("long") * (1 << 24) + F.col("bin")
         done.append(packed.where(final).select("doc_id", "piece", number.alias("sequence_id"), "offset"))
-        if groups == 1:
+        if last:
             break
-        rest = packed.where(~final)
-        groups, turn = min(groups // 2, max(1, -(-rest.count() // group_pieces))), turn + 1
+        rest, groups, turn = packed.where(open_bins), -(-left // group_pieces), turn + 1
     placed = done[0]
     for more in done[1:]:
         placed = placed.unionAll(more)

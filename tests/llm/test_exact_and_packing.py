@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dimweave.llm import packing
 from dimweave.llm.exact import build_directory, mark_exact_duplicates
 from dimweave.llm.packing import best_fit, crossover, cut_documents, pack_documents, pack_pieces
 from dimweave.llm.tokenizers import vocabulary_path
@@ -91,6 +92,21 @@ def test_packing_in_several_groups_stays_near_the_least(spark, docs):
     assert packed.select("sequence_id").distinct().count() <= 1.01 * least + 1
 
 
+def test_groups_stay_bounded_when_bins_cannot_be_filled(spark, monkeypatch):
+    sizes = []
+    pack = packing._pack_groups
+
+    def watched(pieces, groups, capacity, turn):
+        sizes.append(pieces.count() / groups)
+        return pack(pieces, groups, capacity, turn)
+
+    monkeypatch.setattr(packing, "_pack_groups", watched)
+    pieces = spark.range(2_000).selectExpr("id AS doc_id", "0 AS piece", "2050 + id % 2000 AS length").cache()
+    packed = packing.pack_pieces(pieces, group_pieces=200)
+    assert packed.count() == packed.select("sequence_id").distinct().count() == 2_000
+    assert max(sizes) <= 200 and len(sizes) < 4
+
+
 def test_crossover_keeps_every_item_once():
     import random
 
