@@ -89,3 +89,10 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     assert masked.text == f"{prose[1]} [secret] ok" and masked.n_chars == len(masked.text)
     packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert {r.doc_id for r in packed} == {0, 3, 6} and len({r.sequence_id for r in packed}) == 1
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "Some plain prose.", None), (2, None, None), (3, "... 12", None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
