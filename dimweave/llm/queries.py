@@ -13,10 +13,13 @@ from dimweave.llm.near import near_duplicates
 from dimweave.llm.packing import pack_documents
 from dimweave.llm.pieces import piece_digests
 from dimweave.llm.quality import quality_rules
+from dimweave.llm.search import rank_documents
 from dimweave.llm.secrets import scan_secrets
 from dimweave.llm.token_counts import token_counts
 from dimweave.llm.tokenizers import vocabulary_path
+from dimweave.llm.warc import read_warc, write_warc
 from dimweave.queries._io import table
+from dimweave.workspace import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -93,3 +96,23 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the lines of all documents that repeat an earlier one, but for a few words if they are long."""
     return repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and read them back: sizes, digests, and which page repeats which."""
+    path = scratch_path(spark, "archive")
+    write_warc(table(spark, tables_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, r":(-?\d+)>$", 1).try_cast("long")
+    return read_warc(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "intact",
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten documents that come closest to each benchmark item."""
+    return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
