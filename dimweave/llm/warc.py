@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dimweave.workspace import materialize
+
 VERSION = "1.1"
 #: Longest record block before it is split; also the most that a scan holds as one row of an archive written here.
 SEGMENT_BYTES = 8 << 10
@@ -144,7 +146,9 @@ def write_warc(
         F.when(F.length(payload) >= revisit_bytes, F.sha2(payload, 256)).alias("same"),
     )
     repeated = named.where("same IS NOT NULL").groupBy("same").agg(F.max("id").alias("stored"), F.count("*").alias("n"))
-    placed = named.join(repeated.where("n > 1").drop("n"), "same", "left")
+    # Written first, so that Spark knows its size: if it is small, no page is shuffled for the join.
+    repeated = materialize(repeated.where("n > 1").drop("n"), "repeated-payloads")
+    placed = named.join(repeated, "same", "left")
     first = F.when(~F.col("stored").eqNullSafe(F.col("id")), F.col("stored").cast("string"))
 
     def write(batches):
