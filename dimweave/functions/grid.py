@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions._col import as_col
+from dimweave.functions.text import to_number
 
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's constant for doubles
 _TWO_ULPS = 2.0 ** -51  # relative width of the band around a half that is checked exactly
@@ -83,7 +84,7 @@ def with_grid(df: DataFrame, columns: dict, decimals: int = 3) -> DataFrame:
     """
     parsed = {n: f"__grid_{n}" for n in columns}
     out = df.withColumns(
-        {parsed[n]: (F.col(src) if isinstance(src, str) else src).try_cast("double") for n, src in columns.items()}
+        {parsed[n]: to_number(src) for n, src in columns.items()}
     )
     out = out.withColumns({n: grid_coordinate(parsed[n], decimals) for n in columns})
     return out.drop(*parsed.values())
@@ -91,5 +92,4 @@ def with_grid(df: DataFrame, columns: dict, decimals: int = 3) -> DataFrame:
 
 def has_coordinate(c) -> Column:
     """True where a text or double source yields a grid coordinate (not NULL or NaN)."""
-    x = as_col(c).try_cast("double")
-    return x.isNotNull() & ~F.isnan(x)
+    return to_number(c).isNotNull()

@@ -12,7 +12,7 @@ from dimweave.functions._col import as_col
 
 # An integer ID: surrounding spaces, an optional sign, digits, and an
 # optional fractional part that is dropped.
-_ID_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+_ID_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 
 def id_to_int(c, type_: str = "int") -> Column:
@@ -29,12 +29,17 @@ def id_to_int(c, type_: str = "int") -> Column:
 def digits_to_int(c) -> Column:
     """Text made only of digits as a 32-bit integer; anything else is NULL."""
     s = as_col(c)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("int"))
 
 
 def to_number(c) -> Column:
-    """Text as a double, or NULL when it is not a number."""
-    return as_col(c).try_cast("double")
+    """Text as a double, or NULL when it is not a number.
+
+    A cast alone also reads ``NaN``, ``Infinity`` and the type suffixes of
+    program code, as in ``40.5d``; a number ends in a digit or a point.
+    """
+    s = as_col(c)
+    return F.when(s.rlike(r"[0-9.][\x00-\x20]*\z"), s.try_cast("double"))
 
 
 def parse_date(c, pattern: str) -> Column:

@@ -189,6 +189,50 @@ SELECT k.* FROM k WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.lat = k.lat AND l.lo
 """
 
 
+def _metres(lat1: str, long1: str, lat2: str, long2: str) -> str:
+    return (
+        f"2 * 6371000 * asin(least(1, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({long2} - {long1}) / 2), 2))))"
+    )
+
+
+def listing_crime_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the crimes within 500 metres of each cleaned listing."""
+    clean, _ = C.clean_listings(table(spark, tables_dir, "rental_listings"))
+    return R.listing_crime_exposure(table(spark, tables_dir, "crime_complaints"), clean)
+
+
+LISTING_CRIME_EXPOSURE_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS n, listing_id, TRY_CAST(latitude AS DOUBLE) AS la, TRY_CAST(longitude AS DOUBLE) AS lo
+           FROM ({_CLEAN})),
+c AS (SELECT TRY_CAST(Latitude AS DOUBLE) AS la, TRY_CAST(Longitude AS DOUBLE) AS lo, count(*) AS crimes,
+             count(*) FILTER (LAW_CAT_CD = 'FELONY') AS felonies
+      FROM crime_complaints GROUP BY 1, 2),
+near AS (SELECT n, sum(crimes) AS crimes, sum(felonies) AS felonies
+         FROM l JOIN c ON abs(c.la - l.la) < 0.01 AND {_metres('l.la', 'l.lo', 'c.la', 'c.lo')} <= 500 GROUP BY 1)
+SELECT listing_id, CASE WHEN la + lo IS NOT NULL THEN coalesce(crimes, 0) END::BIGINT AS crimes,
+       CASE WHEN la + lo IS NOT NULL THEN coalesce(felonies, 0) END::BIGINT AS felonies
+FROM l LEFT JOIN near USING (n)
+"""
+
+
+def crime_cell_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give each crime cell without a listing the neighbourhood of the nearest one."""
+    clean, _ = C.clean_listings(table(spark, tables_dir, "rental_listings"))
+    return R.crime_cell_neighbourhoods(table(spark, tables_dir, "crime_complaints"), clean)
+
+
+CRIME_CELL_NEIGHBOURHOODS_SQL = f"""
+WITH k AS (SELECT lat, long, crimes FROM ({CRIME_CELLS_WITHOUT_LISTING_SQL}) WHERE lat IS NOT NULL AND long IS NOT NULL),
+l AS (SELECT DISTINCT neighbourhood_group, neighbourhood, TRY_CAST(latitude AS DOUBLE) AS la, TRY_CAST(longitude AS DOUBLE) AS lo
+      FROM ({_CLEAN}) WHERE neighbourhood_group IS NOT NULL AND neighbourhood IS NOT NULL AND la + lo IS NOT NULL),
+d AS (SELECT lat, long, crimes, neighbourhood_group, neighbourhood,
+             {_metres('lat::DOUBLE', 'long::DOUBLE', 'la', 'lo')} AS distance_m FROM k, l)
+SELECT lat, long, neighbourhood_group, neighbourhood, distance_m, crimes FROM d
+QUALIFY row_number() OVER (PARTITION BY lat, long ORDER BY round(distance_m, 6), neighbourhood_group, neighbourhood) = 1
+"""
+
+
 # Landing ---------------------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimweave.functions import (
+    digits_to_int,
     epoch_ms_to_second,
     epoch_ms_to_timestamp,
     fahrenheit_to_celsius,
@@ -17,6 +18,7 @@ from dimweave.functions import (
     parse_date,
     replace_sentinel,
     time_parts,
+    to_number,
 )
 
 
@@ -91,12 +93,27 @@ def test_hash_key(spark):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [(" 12 ", 12), ("12.7", 12), ("", None), ("x", None), ("3000000000", None), ("-5", -5), ("+7", 7), ("1.", None), (None, None), ("12a", None)],
+    [(" 12 ", 12), ("12.7", 12), ("", None), ("x", None), ("3000000000", None), ("-5", -5), ("+7", 7), ("1.", None), (None, None), ("12a", None),
+     ("12\n", None), ("\n12", None)],
 )
 def test_id_to_int(spark, text, expected):
     assert one(spark, id_to_int, text, "string") == expected
 
 
+@pytest.mark.parametrize(
+    "text,expected",
+    [("40.5", 40.5), (" -3 ", -3.0), ("1.5E3", 1500.0), ("7.", 7.0), (".5", 0.5), ("40.5d", None), ("1f", None), ("NaN", None),
+     ("Infinity", None), ("", None), ("x1", None), (None, None)],
+)
+def test_to_number(spark, text, expected):
+    assert one(spark, to_number, text, "string") == expected
+
+
+def test_digits_must_be_all_of_the_text(spark):
+    for text, expected in [("12", 12), ("12\n", None), ("+1", None), ("99999999999", None)]:
+        assert one(spark, digits_to_int, text, "string") == expected
+
+
 def test_weather_units(spark):
     for f_, c in [("32", 0), ("100", 37), ("50", 10), ("31", 0), ("0", -17)]:
         assert one(spark, fahrenheit_to_celsius, f_, "string") == c
