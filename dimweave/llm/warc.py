@@ -41,11 +41,11 @@ _PARSED = pa.schema([
     ("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
     ("content_type", pa.string()), ("digest", pa.string()), ("origin", pa.string()), ("number", pa.int64()),
     ("total", pa.int64()), ("block", pa.binary()),
-])
+])
 _READ = pa.schema([
     ("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
     ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("intact", pa.bool_()),
-])
+])
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size_of: int) -> Iterator[pa.RecordBatch]:

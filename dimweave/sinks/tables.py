@@ -110,6 +110,22 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     spark.catalog.refreshTable(table)
 
 
+def replace_slice(spark: SparkSession, table: str, column: str, value: str, df: DataFrame) -> None:
+    """Write ``df`` as the slice ``column = value`` of a partitioned table, in place of an earlier one.
+
+    The slice goes to a new folder and the partition is pointed at it once it is complete.
+    """
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(table)}").collect()}
+    folder = f"{info['Location'].rstrip('/')}/slices/{uuid.uuid4().hex}"
+    columns = [c for c in spark.table(table).columns if c != column]
+    df.select(*columns).write.mode("errorifexists").parquet(folder)
+    literal = value.replace("\\", "\\\\").replace("'", "\\'")
+    partition = f"PARTITION (`{column}` = '{literal}')"
+    spark.sql(f"ALTER TABLE {_q(table)} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {_q(table)} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def switch_tables(spark: SparkSession, namespace: str, staged: dict[str, str]) -> None:
     """Let each ``{name: staged name}`` table take the place of the one called ``name``, whose files stay."""
     for name, new in staged.items():

@@ -70,7 +70,7 @@ def test_pages_without_an_id_are_kept(spark, folder):
     assert all(r.intact for r in found)
     assert sorted((r.record_type, r.payload_bytes) for r in found) == [
         ("response", 1), ("response", 28_000), ("revisit", 28_000), ("revisit", 28_000)
-    ]
+    ]
 
 
 def record(block: bytes, **fields) -> bytes:
@@ -93,7 +93,7 @@ def test_archives_of_other_programs(spark, tmp_path):
         record(b"lost", WARC_Type="continuation", WARC_Record_ID="<d2>", WARC_Segment_Origin_ID="<d>", WARC_Segment_Number=2,
                WARC_Segment_Total_Length=9),
         record(b"changed", WARC_Type="resource", WARC_Record_ID="<e>", WARC_Payload_Digest="sha1:" + "A" * 32),
-    ]
+    ]
     first = record(http[:20], WARC_Type="response", WARC_Record_ID="<a>", WARC_Segment_Number=1, **kind)
     os.makedirs(tmp_path / "crawl")
     (tmp_path / "crawl/1.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
@@ -103,7 +103,7 @@ def test_archives_of_other_programs(spark, tmp_path):
     assert payloads == {
         "<i>": b"software: x", "<a>": b"hello!", "<b>": b"not chunked any more", "<c>": b"WARC/1.0\r\nquoted",
         "<d>": b"lost", "<e>": b"changed",
-    }
+    }
     assert {name for name, r in found.items() if not r.intact} == {"<d>", "<e>"}
 
 
