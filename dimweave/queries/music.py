@@ -7,10 +7,16 @@ its ``file_path``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.plans import music as M
 from dimweave.queries._io import table
+from dimweave.sources.files import file_manifest
+from dimweave.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # DuckDB-dialect building blocks shared by the expected-result SQL below.
 _PLAYS = "SELECT * FROM play_log WHERE page = 'NextSong'"
@@ -299,3 +305,26 @@ SONG_PLAYS_PARTITIONED_EXPORT_SQL = f"""
 SELECT *, year(start_time)::INTEGER AS year, month(start_time)::INTEGER AS month
 FROM ({SONGPLAYS_UPSERT_SQL}) WHERE year(start_time) = 2019 AND month(start_time) = 4
 """
+
+
+#: Where the catalog and the log lie below the input folder.
+LOAD_PATTERNS = {"catalog": "song_data/*/*/*/*.json", "log": "log_data/*/*/*.json"}
+
+
+def source_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files that a load would read, with their record counts; the number per pattern is logged."""
+    records = {"catalog": _catalog(spark, tables_dir), "log": _log(spark, tables_dir)}
+    found = materialize(file_manifest(records, LOAD_PATTERNS), "manifest")
+    counts = dict(found.groupBy("source").count().collect())
+    for source, pattern in LOAD_PATTERNS.items():
+        log.info("%d files found by %s", counts.get(source, 0), pattern)
+    return found
+
+
+SOURCE_FILE_MANIFEST_SQL = """
+SELECT 'catalog' AS source, file_path, count(*) AS records FROM song_files
+WHERE regexp_full_match(file_path, 'song_data/[^/]*/[^/]*/[^/]*/[^/]*[.]json') GROUP BY 2
+UNION ALL
+SELECT 'log', file_path, count(*) FROM play_log
+WHERE regexp_full_match(file_path, 'log_data/[^/]*/[^/]*/[^/]*[.]json') GROUP BY 2
+"""
