@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from dimweave.plans import music as M
 from dimweave.sinks import tables as T
 from dimweave.sinks.files import land_parquet, new_version, write_csv_quoted, write_parquet, write_partitioned
 from dimweave.sources import files as src
+from dimweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -176,8 +178,6 @@ def run_lake(spark: SparkSession, input_root: str, output_root: str) -> DataFram
     write_parquet(M.users_latest(logs), out["users"])
     write_partitioned(M.time_lake(logs), out["time"], ["year", "month"])
     write_parquet(M.songplays_lake(logs, songs), out["songplays"])
-    from functools import reduce
-
     counts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
         for n, p in out.items()
@@ -263,6 +263,33 @@ def run_refresh(
     return T.row_counts(spark, {n: f"{namespace}.{n}" for n in names})
 
 
+#: The reload model with the lengths its text columns are declared to hold, in bytes.
+LIMITED_MODEL = tuple(s.with_text_limit(256, songplay_id=32) for s in REFRESH_MODEL)
+
+
+def rebuild_warehouse(spark: SparkSession, namespace: str, root: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reload the whole warehouse into an emptied namespace; returns the lengths of its texts.
+
+    ``log`` and ``catalog`` hold the raw records. The report lists every text column
+    beside its declared length; :func:`dimweave.operators.quality.raise_on_long_text`
+    fails a run whose report shows a value over its limit.
+    """
+    T.reset_namespace(spark, namespace, root)
+    with T.selected_namespace(spark, namespace):
+        for s in LIMITED_MODEL:
+            T.create_table(spark, namespace, s)
+        T.replace_table(spark, "staging_events", M.stage_events(log))
+        T.replace_table(spark, "staging_songs", M.stage_songs(catalog))
+        events, songs = spark.table("staging_events"), spark.table("staging_songs")
+        T.replace_table(spark, "songplays", M.songplays_refresh(events, songs))
+        T.replace_table(spark, "users", M.users_distinct(events))
+        T.replace_table(spark, "songs", M.songs_distinct(songs))
+        T.replace_table(spark, "artists", M.artists_distinct(songs))
+        T.replace_table(spark, "time", M.time_per_play(spark.table("songplays")))
+        reports = [Q.text_lengths(spark.table(s.name), s) for s in LIMITED_MODEL if s.max_length]
+        return materialize(reduce(DataFrame.unionByName, reports), "text-lengths")
+
+
 # Query-first lookup tables ---------------------------------------------------------------
 
 LOOKUP_LAYOUT = {
@@ -474,8 +501,6 @@ def run_city(
     if jdbc_url is None:
         T.switch_tables(spark, namespace, staged)
         tables = {s.name: spark.table(f"{namespace}.{s.name}") for s in S.CITY_MODEL}
-    from functools import reduce
-
     counts = reduce(
         lambda a, b: a.unionByName(b),
         [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, t in tables.items()],

@@ -1,7 +1,22 @@
-"""Reading the input tables of a tables folder."""
+"""Reading the input tables of a tables folder, and storing results as catalog tables."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimweave.sinks import tables as T
+from dimweave.spec import TableSpec
+from dimweave.workspace import scratch_path
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the table of ``spec``, in a namespace of its own, and read it back."""
+    namespace = f"{spec.name}_{uuid.uuid4().hex[:8]}"
+    T.create_namespace(spark, namespace, scratch_path(spark, "tables"))
+    table = T.create_table(spark, namespace, spec)
+    T.replace_table(spark, table, rows)
+    return spark.table(table)

@@ -14,7 +14,7 @@ from dimweave.operators import profile as P
 from dimweave.operators import quality as Q
 from dimweave.plans import city as C
 from dimweave.plans import city_reports as R
-from dimweave.queries._io import table
+from dimweave.queries._io import stored, table
 from dimweave.sinks.files import land_parquet, write_parquet
 from dimweave.workspace import scratch_path
 
@@ -233,6 +233,23 @@ QUALIFY row_number() OVER (PARTITION BY lat, long ORDER BY round(distance_m, 6),
 """
 
 
+def precinct_dashboard_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per precinct and day beside two sums of seven days, as a stored table."""
+    return stored(spark, S.PRECINCT_DAYS, R.precinct_days(table(spark, tables_dir, "crime_complaints")))
+
+
+PRECINCT_DASHBOARD_DAILY_SQL = f"""
+WITH r AS (SELECT {_id('ADDR_PCT_CD')} AS precinct, d.date AS day
+           FROM crime_complaints c JOIN ({_CALENDAR}) d ON TRY_CAST(try_strptime(c.RPT_DT, '%-m/%-d/%Y') AS DATE) = d.date),
+s AS (SELECT * FROM r WHERE precinct IS NOT NULL),
+g AS (SELECT precinct, day::DATE AS day FROM (SELECT DISTINCT precinct FROM s),
+             (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM s))
+SELECT g.precinct, g.day, count(s.day) FILTER (s.day = g.day) AS crimes,
+       count(s.day) FILTER (s.day > g.day - 7) AS last_7_days, count(s.day) FILTER (s.day <= g.day - 7) AS previous_7_days
+FROM g LEFT JOIN s ON s.precinct = g.precinct AND s.day BETWEEN g.day - 13 AND g.day GROUP BY ALL
+"""
+
+
 # Landing ---------------------------------------------------------------------------
 
 

@@ -8,13 +8,15 @@ its ``file_path``.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.plans import music as M
+from dimweave.plans.jobs import LIMITED_MODEL, rebuild_warehouse
 from dimweave.queries._io import table
 from dimweave.sources.files import file_manifest
-from dimweave.workspace import materialize
+from dimweave.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -328,3 +330,25 @@ UNION ALL
 SELECT 'log', file_path, count(*) FROM play_log
 WHERE regexp_full_match(file_path, 'log_data/[^/]*/[^/]*/[^/]*[.]json') GROUP BY 2
 """
+
+
+def warehouse_text_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the reload warehouse and compare every text column with its declared length."""
+    work = scratch_path(spark, "warehouse")
+    return rebuild_warehouse(spark, f"warehouse_{uuid.uuid4().hex[:8]}", work, _log(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+_LIMITED = {
+    "staging_events": PLAY_LOG_STAGING_SQL,
+    "staging_songs": SONG_CATALOG_STAGING_SQL,
+    "songplays": SONGPLAYS_REFRESH_SQL,
+    "users": USERS_DIM_DISTINCT_SQL,
+    "songs": SONGS_DIM_DISTINCT_SQL,
+    "artists": ARTISTS_DIM_DISTINCT_SQL,
+}
+WAREHOUSE_TEXT_LIMITS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, {n} AS max_bytes, max(strlen({c})) AS longest,"
+    f" count(*) FILTER (strlen({c}) > {n}) AS too_long FROM ({_LIMITED[s.name]})"
+    for s in LIMITED_MODEL
+    for c, n in s.max_length.items()
+)

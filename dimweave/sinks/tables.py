@@ -10,6 +10,8 @@ the table as it was.  Tables are external: dropping one never deletes data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,17 @@ def create_namespace(spark: SparkSession, namespace: str, root: str) -> str:
     return location
 
 
+@contextmanager
+def selected_namespace(spark: SparkSession, namespace: str) -> Iterator[None]:
+    """Let bare table names mean those of ``namespace``; the earlier choice returns afterwards."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(namespace)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def namespace_location(spark: SparkSession, namespace: str) -> str:
     return spark.catalog.getDatabase(namespace).locationUri
 

@@ -9,7 +9,7 @@ from it, so a model is declared once.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,11 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, data_type(t), True) for c, t in self.columns])
 
+    def with_text_limit(self, limit: int, **own: int) -> TableSpec:
+        """This spec with at most ``limit`` bytes in each text column; ``own`` names columns with another limit."""
+        lengths = {c: own.get(c, limit) for c, t in self.columns if t == "string"}
+        return replace(self, max_length=lengths)
+
     def ddl(self) -> str:
         return ", ".join(f"`{c}` {t}" for c, t in self.columns)
 
@@ -292,5 +297,11 @@ CRIME = spec(
     ),
 )
 
+PRECINCT_DAYS = spec(
+    "precinct_days",
+    "precinct int, day date, crimes bigint, last_7_days bigint, previous_7_days bigint",
+    key=("precinct", "day"),
+)
+
 CITY_MODEL = (DATE, WEATHER, HOST, LOCATION, LISTING, JURISDICTION, CRIME_TYPE, CRIME)
 STAR_UPSERT = (SONGS, ARTISTS, TIME, USERS, SONGPLAYS)
