@@ -293,6 +293,20 @@ def crime_fact(
     return out.select(*S.CRIME.names)
 
 
+def crime_dates(crimes: DataFrame, calendar: Calendar) -> DataFrame:
+    """Precinct, law category and calendar IDs of every complaint, for reports that need no other dimension."""
+    out = crimes.select(
+        id_to_int("ADDR_PCT_CD").alias("precinct"),
+        F.col("LAW_CAT_CD").alias("law_cat_cd"),
+        parse_date("CMPLNT_FR_DT", "M/d/yyyy").alias("_start"),
+        parse_date("RPT_DT", "M/d/yyyy").alias("_rpt"),
+    )
+    for role, col in (("start_date_id", "_start"), ("rpt_date_id", "_rpt")):
+        ids = _date_ids(calendar).select(F.col("date").alias(col), F.col("date_id").alias(role))
+        out = out.join(ids, col, "left")
+    return out.drop("_start", "_rpt")
+
+
 class CityModel:
     """The eight city tables and the listing rejects, built on first use.
 
@@ -351,6 +365,10 @@ class CityModel:
     def crime(self) -> DataFrame:
         return crime_fact(self._crimes, self.crime_type, self.jurisdiction, self.location, self.calendar)
 
+    @cached_property
+    def crime_dates(self) -> DataFrame:
+        return crime_dates(self._crimes, self.calendar)
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "date": self.date,

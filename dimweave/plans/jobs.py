@@ -27,7 +27,7 @@ from dimweave import spec as S
 from dimweave.functions import digits_to_int
 from dimweave.operators import profile as P
 from dimweave.operators import quality as Q
-from dimweave.operators.merge import insert_ignore, upsert_columns, upsert_keyed
+from dimweave.operators.merge import new_keys, upsert_columns, upsert_keyed
 from dimweave.plans import city as C
 from dimweave.plans import lookups as L
 from dimweave.plans import music as M
@@ -65,7 +65,8 @@ def run_upsert(spark: SparkSession, songs_root: str, logs_root: str, namespace:
     catalog = src.first_record_per_file(spark, songs_root, S.SONG_FILE.schema)
 
     songs_batch = catalog.where(F.col("song_id").isNotNull()).select(*S.SONGS.names, "file_path")
-    T.replace_table(spark, t["songs"], insert_ignore(spark.table(t["songs"]), songs_batch, "song_id", "file_path"))
+    # Only rows with new keys are written; stored rows stay where they are.
+    T.append(spark, t["songs"], new_keys(spark.table(t["songs"]), songs_batch, "song_id", "file_path"))
     artists_batch = catalog.where(F.col("artist_id").isNotNull()).select(
         "artist_id",
         F.col("artist_name").alias("name"),
@@ -74,13 +75,11 @@ def run_upsert(spark: SparkSession, songs_root: str, logs_root: str, namespace:
         F.col("artist_longitude").alias("longitude"),
         "file_path",
     )
-    T.replace_table(
-        spark, t["artists"], insert_ignore(spark.table(t["artists"]), artists_batch, "artist_id", "file_path")
-    )
+    T.append(spark, t["artists"], new_keys(spark.table(t["artists"]), artists_batch, "artist_id", "file_path"))
 
     logs = src.scan_json_tree(spark, logs_root, S.PLAY_LOG.schema)
     times = M.time_unique(logs)
-    T.replace_table(spark, t["time"], insert_ignore(spark.table(t["time"]), times, "start_time", "start_time"))
+    T.append(spark, t["time"], new_keys(spark.table(t["time"]), times, "start_time", "start_time"))
 
     users_batch = M.user_plays(logs).select(
         "user_id",
@@ -167,13 +166,15 @@ def run_lake(spark: SparkSession, input_root: str, output_root: str) -> DataFram
     :func:`dimweave.sinks.files.latest_version` finds the newest), so a rerun
     replaces what readers see without deleting earlier files.  Songs are
     partitioned by year and artist, time by year and month.  Plays are
-    matched against the songs built in this run, not a re-read path.
+    matched against the songs that this run wrote.
     """
     catalog = src.scan_json_numbered(spark, f"{input_root.rstrip('/')}/song_data", S.SONG_FILE.schema)
     logs = src.scan_json_tree(spark, f"{input_root.rstrip('/')}/log_data", S.PLAY_LOG.schema)
     out = {n: new_version(f"{output_root.rstrip('/')}/{n}") for n in ("songs", "artists", "users", "time", "songplays")}
     songs = M.songs_lake(catalog)
     write_partitioned(songs, out["songs"], ["year", "artist_id"])
+    # The plays are matched against what is written, so the catalog's songs are built once.
+    songs = spark.read.schema(songs.schema).parquet(out["songs"])
     write_parquet(M.artists_lake(catalog), out["artists"])
     write_parquet(M.users_latest(logs), out["users"])
     write_partitioned(M.time_lake(logs), out["time"], ["year", "month"])
@@ -306,7 +307,8 @@ class LookupResult:
     answers: dict = field(default_factory=dict)
 
 
-def _write_keyed(spark: SparkSession, table: str, df: DataFrame, location: str, buckets: list[str], order: list[str], n: int) -> None:
+def write_keyed(spark: SparkSession, table: str, df: DataFrame, location: str, buckets: list[str], order: list[str], n: int) -> None:
+    """Write a new table clustered into ``n`` buckets and sorted inside, so that a lookup by key reads one bucket."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     (
         df.repartition(n, *buckets)
@@ -354,7 +356,7 @@ def run_lookups(
                 )
         location = f"{root.rstrip('/')}/{namespace}/{name}-{uuid.uuid4().hex[:8]}"
         staged = f"{table}__next"
-        _write_keyed(spark, staged, rows.select(*spec.names), location, bucket_cols, order, n)
+        write_keyed(spark, staged, rows.select(*spec.names), location, bucket_cols, order, n)
         # Switch only once the new version is complete; dropping an external
         # table keeps its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -287,7 +287,9 @@ def songplays_upsert(log: DataFrame, songs: DataFrame, artists: DataFrame, start
     smallest song ID wins, so a play never fans out.  ``songplay_id``
     numbers plays from ``start`` in log order.
     """
-    numbered = serial_key(match_first(log, songs, artists), "songplay_id", PLAY_ORDER, start=start)
+    # Numbering writes its input, so only what the fact needs goes in.
+    needed = [*PLAY_ORDER, "userId", "level", "song_id", "artist_id", "location", "userAgent"]
+    numbered = serial_key(match_first(log, songs, artists).select(*needed), "songplay_id", PLAY_ORDER, start=start)
     return numbered.select(
         "songplay_id",
         *_fact_columns(epoch_ms_to_timestamp("ts"), digits_to_int("userId")),

@@ -14,7 +14,7 @@ from dimweave.operators import profile as P
 from dimweave.operators import quality as Q
 from dimweave.plans import city as C
 from dimweave.plans import city_reports as R
-from dimweave.queries._io import stored, table
+from dimweave.queries._io import stored, table, written
 from dimweave.sinks.files import land_parquet, write_parquet
 from dimweave.workspace import scratch_path
 
@@ -73,14 +73,18 @@ def calendar_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).weather
+    return written(spark, "weather", model(spark, tables_dir).weather)
 
 
 WEATHER_FACT_SQL = _WEATHER
 
 
 def listings_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned listings; rejects are written beside them, and all counts logged."""
     clean, rejects = C.clean_listings(table(spark, tables_dir, "rental_listings"))
+    clean, rejects = written(spark, "listings-clean", clean), written(spark, "listings-rejected", rejects)
+    kept, set_aside = clean.count(), rejects.count()
+    log.info("%d listings before cleaning, %d after", kept + set_aside, kept)
     return clean
 
 
@@ -94,7 +98,7 @@ def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).host
+    return written(spark, "host", model(spark, tables_dir).host)
 
 
 HOST_DIM_SQL = f"SELECT DISTINCT host_id, host_name FROM ({_CLEAN})"
@@ -105,7 +109,7 @@ def location_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).listing
+    return written(spark, "listing", model(spark, tables_dir).listing)
 
 
 def jurisdiction_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +127,7 @@ def crime_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    started = time.perf_counter()
-    out = model(spark, tables_dir).crime
-    log.info("crime fact planned in %.3f s", time.perf_counter() - started)
-    return out
+    return written(spark, "crime", model(spark, tables_dir).crime)
 
 
 def crime_by_weather_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +361,8 @@ def column_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
-    tables = m.tables()
+    # Written once: each reference reads two columns, not the plan of a whole fact.
+    tables = {name: written(spark, name, rows) for name, rows in m.tables().items()}
     refs = []
     for child in (S.LISTING, S.WEATHER, S.CRIME):
         for col, parent, pcol in child.references:
@@ -511,7 +513,7 @@ def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
     ev = M.stage_events(table(spark, tables_dir, "play_log"))
     so = M.stage_songs(table(spark, tables_dir, "song_files"))
-    fact = M.songplays_refresh(ev, so)
+    fact = written(spark, "songplays", M.songplays_refresh(ev, so))
     return Q.primary_key_report(
         {
             "host": (m.host, ["host_id"]),

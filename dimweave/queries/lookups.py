@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.plans import lookups as L
+from dimweave.plans.jobs import LOOKUP_LAYOUT, write_keyed
 from dimweave.queries._io import table
+from dimweave.sinks import tables as T
+from dimweave.sinks.files import write_csv_quoted
+from dimweave.sources.files import scan_csv_folder
+from dimweave.workspace import scratch_path
+
+log = logging.getLogger(__name__)
 
 
 def _events(spark, d):
     return L.consolidate_events(table(spark, d, "event_csv"))
 
 
+def _clustered(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Store a lookup table clustered on its key, as the load of all three does, and read it back."""
+    _, buckets, order = LOOKUP_LAYOUT[name]
+    namespace = f"{name}_{uuid.uuid4().hex[:8]}"
+    root = T.create_namespace(spark, namespace, scratch_path(spark, "lookups"))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_keyed(spark, f"{namespace}.{name}", rows, f"{root}/{name}", buckets, order, count)
+    return spark.table(f"{namespace}.{name}")
+
+
 def consolidate_event_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.consolidate_events(table(spark, tables_dir, "event_csv"), keep_order=False)
+    """All events as one quoted CSV file, read back; its line count is logged."""
+    events = L.consolidate_events(table(spark, tables_dir, "event_csv"), keep_order=False)
+    path = scratch_path(spark, "event-datafile")
+    write_csv_quoted(events, path)
+    log.info("%d lines in the event file, header included", spark.read.text(path).count())
+    return scan_csv_folder(spark, path, path_column=None, empty_as_null=False)
 
 
 CONSOLIDATE_EVENT_CSV_SQL = """
@@ -23,7 +48,7 @@ FROM event_csv WHERE artist IS NOT NULL AND artist <> ''
 
 
 def session_item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.session_item_table(_events(spark, tables_dir))
+    return _clustered(spark, "session_item", L.session_item_table(_events(spark, tables_dir)))
 
 
 # Last row per key in arrival order; rows equal in the order and key are repeats.
@@ -38,7 +63,7 @@ SELECT sessionId, itemInSession, artist, song, TRY_CAST(length AS FLOAT) AS leng
 
 
 def user_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.user_session_table(_events(spark, tables_dir))
+    return _clustered(spark, "user_session", L.user_session_table(_events(spark, tables_dir)))
 
 
 USER_SESSION_TABLE_SQL = f"""
@@ -51,7 +76,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY userId, sessionId, itemInSession
 
 
 def song_listener_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.song_listener_table(_events(spark, tables_dir))
+    return _clustered(spark, "song", L.song_listener_table(_events(spark, tables_dir)))
 
 
 SONG_LISTENER_TABLE_SQL = f"""

@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimweave import spec as S
 from dimweave.plans import music as M
-from dimweave.plans.jobs import LIMITED_MODEL, rebuild_warehouse
-from dimweave.queries._io import table
+from dimweave.operators.quality import raise_on_failure, run_checks
+from dimweave.plans.jobs import LIMITED_MODEL, default_checks, rebuild_warehouse
+from dimweave.queries._io import stored, table, written
 from dimweave.sources.files import file_manifest
 from dimweave.workspace import materialize, scratch_path
 
@@ -43,8 +45,10 @@ def _catalog(spark, d):
 
 
 def song_catalog_first_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first record of every catalog file."""
-    return M.first_records(_catalog(spark, tables_dir)).drop("line_no")
+    """The first record of every catalog file; the number of files is logged."""
+    catalog = _catalog(spark, tables_dir)
+    log.info("%d catalog files found", catalog.select("file_path").distinct().count())
+    return M.first_records(catalog).drop("line_no")
 
 
 SONG_CATALOG_FIRST_RECORDS_SQL = """
@@ -69,7 +73,7 @@ ARTISTS_DIM_FIRST_SQL = _FIRST_ARTISTS
 
 
 def songs_dim_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.songs_lake(_catalog(spark, tables_dir))
+    return written(spark, "songs", M.songs_lake(_catalog(spark, tables_dir)), by=["year", "artist_id"])
 
 
 SONGS_DIM_LAKE_SQL = """
@@ -80,7 +84,7 @@ SELECT song_id, title, artist_id, artist_name, year, duration FROM (
 
 
 def song_catalog_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.stage_songs(_catalog(spark, tables_dir))
+    return stored(spark, S.STAGING_SONGS, M.stage_songs(_catalog(spark, tables_dir)))
 
 
 SONG_CATALOG_STAGING_SQL = """
@@ -92,7 +96,7 @@ FROM song_files
 
 
 def play_log_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.stage_events(_log(spark, tables_dir))
+    return stored(spark, S.STAGING_EVENTS, M.stage_events(_log(spark, tables_dir)))
 
 
 PLAY_LOG_STAGING_SQL = f"""
@@ -115,7 +119,7 @@ FROM song_files WHERE song_id IS NOT NULL
 
 
 def songs_dim_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.songs_distinct(M.stage_songs(_catalog(spark, tables_dir)))
+    return stored(spark, S.SONGS_WHOLE, M.songs_distinct(M.stage_songs(_catalog(spark, tables_dir))))
 
 
 SONGS_DIM_DISTINCT_SQL = """
@@ -152,7 +156,7 @@ FROM o a JOIN o b ON a.user_id = b.user_id AND a.f = 1 AND b.l = 1
 
 
 def users_dim_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.users_latest(_log(spark, tables_dir))
+    return written(spark, "users", M.users_latest(_log(spark, tables_dir)))
 
 
 USERS_DIM_LATEST_SQL = f"""
@@ -189,7 +193,7 @@ FROM (SELECT DISTINCT epoch_ms(ts) AS start_time FROM play_log WHERE page = 'Nex
 
 
 def time_dim_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.time_lake(_log(spark, tables_dir))
+    return written(spark, "time", M.time_lake(_log(spark, tables_dir)), by=["year", "month"])
 
 
 TIME_DIM_LAKE_SQL = f"""
@@ -227,7 +231,7 @@ def songplays_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def songplays_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.songplays_lake(_log(spark, tables_dir), M.songs_lake(_catalog(spark, tables_dir)))
+    return written(spark, "songplays", M.songplays_lake(_log(spark, tables_dir), M.songs_lake(_catalog(spark, tables_dir))))
 
 
 def songplays_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +254,7 @@ SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(epoch_ms(p.ts - p.ts % 1000)
 
 def time_dim_per_play(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev, so = _staged(spark, tables_dir)
-    return M.time_per_play(M.songplays_refresh(ev, so))
+    return stored(spark, S.TIME, M.time_per_play(M.songplays_refresh(ev, so)))
 
 
 TIME_DIM_PER_PLAY_SQL = f"""
@@ -264,21 +268,10 @@ FROM f
 
 
 def star_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reload model's checks; raises naming the first failed one."""
-    from pyspark.sql import functions as F
-
-    from dimweave.operators.quality import Check, raise_on_failure, run_checks
-
-    ev, so = _staged(spark, tables_dir)
-    users = M.users_distinct(ev)
-    songs = M.songs_distinct(so)
-    report = run_checks(
-        spark,
-        [
-            Check("users_null_user_id", users.where(F.col("user_id").isNull()).agg(F.count(F.lit(1))), 0),
-            Check("songs_null_song_id", songs.where(F.col("song_id").isNull()).agg(F.count(F.lit(1))), 0),
-        ],
-    )
+    """Load all tables of the reload model, then check them; raises naming the first failed check."""
+    namespace = f"checked_{uuid.uuid4().hex[:8]}"
+    rebuild_warehouse(spark, namespace, scratch_path(spark, "checked"), _log(spark, tables_dir), _catalog(spark, tables_dir))
+    report = run_checks(spark, default_checks(namespace))
     raise_on_failure(report)
     return report
 

@@ -7,13 +7,34 @@ appear in the physical plan of a library query.
 
 import pytest
 
+from dimweave.plans import lookups as lookup_plans
+from dimweave.plans import music as music_plans
 from dimweave.queries import city, listening, lookups, music
+from dimweave.queries._io import table
 from tests.conftest import data_dir
 
+
+# These queries write their table and read it back, so the plans that build it are looked at instead.
+def crime_fact(spark, d):
+    return city.model(spark, d).crime
+
+
+def listing_fact(spark, d):
+    return city.model(spark, d).listing
+
+
+def songplays_lake(spark, d):
+    return music_plans.songplays_lake(table(spark, d, "play_log"), music_plans.songs_lake(table(spark, d, "song_files")))
+
+
+def user_session_table(spark, d):
+    return lookup_plans.user_session_table(lookup_plans.consolidate_events(table(spark, d, "event_csv")))
+
+
 QUERIES = [
     music.songplays_upsert,
     music.songplays_append,
-    music.songplays_lake,
+    songplays_lake,
     music.songplays_refresh,
     music.users_dim_upsert,
     music.time_dim_unique,
@@ -22,14 +43,17 @@ QUERIES = [
     listening.user_level_changes,
     listening.listeners_per_song_approx,
     listening.top_artists_by_listeners,
-    city.crime_fact,
-    city.listing_fact,
+    crime_fact,
+    listing_fact,
+    city.listing_crime_exposure,
+    city.crime_cell_neighbourhoods,
+    listening.unmatched_play_candidates,
     city.neighbourhood_crime_and_price,
     city.crime_cells_without_listing,
     city.null_count_profile,
     city.city_load_reconcile,
     city.primary_key_check,
-    lookups.user_session_table,
+    user_session_table,
     lookups.session_playlist,
 ]
 
@@ -61,5 +85,5 @@ def test_listeners_are_counted_from_one_read_of_the_log(spark):
 
 
 def test_calendar_is_broadcast(spark):
-    text = plan_text(city.crime_fact(spark, data_dir("sf0.001")))
+    text = plan_text(crime_fact(spark, data_dir("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 3
