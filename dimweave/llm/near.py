@@ -249,6 +249,15 @@ def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return placed.repartition("step").sortWithinPartitions("step").mapInArrow(compare, from_arrow_schema(schema)).distinct()
 
 
+def _open_hubs(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """``hub``: those whose sets, the hub's own included, do not all carry one label yet."""
+    present = meetings.union(meetings.select("hub", F.col("hub").alias("name")))
+    group = F.coalesce("label", "name")
+    labelled = present.join(labels, present["name"] == labels["node"], "left")
+    spread = labelled.groupBy("hub").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+    return spread.where("low != high").select("hub")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: int = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -261,6 +270,7 @@ def near_duplicates(
 
     Equal sets count as one. Sets that meet at a key also meet at its hub; a
     hub's sets are compared exactly, in blocks, and only what they join is kept.
+    IDs must be distinct.
     """
     texts = documents(docs, id_column, text_column)
     members = materialize(_index(texts, similarity), "shingle-sets")
@@ -279,7 +289,11 @@ def near_duplicates(
 
     sets = materialize(map_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "name"), keep, kept), "sets")
 
-    labels = connected_components(_links(meetings, sets, similarity))
+    # Copies meet at many hubs. Each set visits one first; a hub whose sets that has joined cannot change any group.
+    links = materialize(_links(meetings.groupBy("name").agg(F.min("hub").alias("hub")).select("hub", "name"), sets, similarity), "links")
+    open_hubs = _open_hubs(meetings, connected_components(links))
+    rest = materialize(meetings.join(open_hubs, "hub", "left_semi"), "meetings")
+    labels = connected_components(links.union(_links(rest, sets, similarity)))
     grouped = members.join(labels, members["name"] == labels["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "name").alias("label")
     )
