@@ -9,8 +9,9 @@ character are reported.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = ("password", "passwd", "secret", "token", "api_key", "apikey", "credential", "bearer", "private", "auth")
 _SENSITIVE = re.compile("|".join(SENSITIVE), re.I | re.A)
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+_SPACE = re.compile(r"\s*")
 #: Characters, line ends included, that may lie between a sensitive word and a secret.
 REACH = 40
 
@@ -72,12 +74,11 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
     after nothing but white space is one, too.
     """
     words = [m.end() for m in _SENSITIVE.finditer(text)]
-    last = -1
+    following = -1  # where the text goes on after the last candidate and white space
     for m in _LONG_RUN.finditer(text):
         at = bisect_right(words, m.start())
-        near = at and m.start() - words[at - 1] <= REACH
-        if near or last >= 0 and text[last : m.start()].isspace():
-            last = m.end()
+        if at and m.start() - words[at - 1] <= REACH or m.start() == following:
+            following = _SPACE.match(text, m.end()).end()
             yield m.span()
 
 
@@ -88,15 +89,32 @@ def novelty(compressor, before: str, candidate: str, after: str) -> float:
     return (len(compressor.compress(around + candidate.encode())) - alone) / len(candidate)
 
 
+def mask_spans(text: str, spans: list[tuple[int, int]], mask: str) -> str:
+    """The text with ``mask`` in place of each stretch that spans, sorted by start, cover."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += text[at:start], mask
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def scan_secrets(
-    docs: DataFrame, min_novelty: float = MIN_NOVELTY, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_novelty: float = MIN_NOVELTY,
+    mask: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """All secrets of every whole text, as ``doc_id`` and ``spans`` in order.
 
     A span has a kind, a start and an exclusive end in code points. ``assign``,
     ``access`` and ``hex`` are formats; ``novel`` marks incompressible strings
-    near a sensitive word that no format covers. A null text has no spans.
+    near a sensitive word that no format covers. A null text has no spans. With
+    ``mask``, the column ``masked`` holds the text with its secrets replaced, or
+    null if it has none.
     """
+    schema = _SPANS if mask is None else _SPANS.append(pa.field("masked", pa.string()))
 
     def start():
         import zstandard
@@ -110,13 +128,22 @@ def scan_secrets(
             found = format_spans(text)
             lower = text.lower()
             if any(word in lower for word in SENSITIVE):
+                starts, reached = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
                 for at, end in candidates(text):
-                    if any(s < end and at < e for s, _, e in found):
-                        continue
+                    before = bisect_left(starts, end)
+                    if before and reached[before - 1] > at:
+                        continue  # a known format covers some of it
                     if novelty(compressor, text[max(0, at - CONTEXT) : at], text[at:end], text[end : end + CONTEXT]) >= min_novelty:
                         found.append((at, 3, end))
-            return [{"kind": KINDS[kind], "start": s, "end": e} for s, kind, e in sorted(found)]
+            return sorted(found)
+
+        def function(doc_ids, texts):
+            found = [spans(text or "") for text in texts]
+            out = {"doc_id": doc_ids, "spans": [[{"kind": KINDS[kind], "start": s, "end": e} for s, kind, e in of] for of in found]}
+            if mask is not None:
+                out["masked"] = [mask_spans(text, [(s, e) for s, _, e in of], mask) if of else None for text, of in zip(texts, found)]
+            return out
 
-        return lambda doc_ids, texts: {"doc_id": doc_ids, "spans": [spans(text or "") for text in texts]}
+        return function
 
-    return map_texts(documents(docs, id_column, text_column), start, _SPANS)
+    return map_texts(documents(docs, id_column, text_column), start, schema)

@@ -8,8 +8,8 @@ from __future__ import annotations
 import os
 import re
 
-#: A full stop or comma between a letter or digit and a space.
-_CLOSING = re.compile(r"(?<=[^\W_])([.,]) ")
+#: A full stop or comma between a letter or digit and a space. The lower case of İ ends in a mark, which joins what follows.
+_CLOSING = re.compile(r"(?<=[^\W_İ])([.,]) ")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -64,6 +64,7 @@ class PieceTokenizer:
     def split(self, text: str) -> list[str]:
         if not text:
             return []
+        text = text.replace("▁", " ")  # the library tells its marker from a space no more than this
         if "  " not in (marked := f" {text} "):
             return text.split(" ")
         return [chunk[1:] for chunk in re.findall(" +[^ ]+| +$", marked[:-1])]

@@ -96,3 +96,17 @@ def test_documents_without_any_language_label_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
+def test_pipeline_input_rules(spark):
+    """Repeated rows, rows without an ID, an empty table, and columns named like those of the operators."""
+    secret = "0123456789abcdef" * 2  # made up for the test
+    rows = [(1, "Some plain prose.", "en"), (1, "Some plain prose.", "en"), (None, "Some other prose.", "en"), (2, f"token={secret} here", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.selectExpr("*", "1 AS spans", "'x' AS lang_pred", "'y' AS masked", "2 AS component_id", "true AS kept", "'z' AS label")
+    for given, expected in ((docs, [(1, "Some plain prose."), (2, "[secret] here")]), (docs.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, "")
+            assert given.columns == docs.columns
+        assert sorted((r.doc_id, r.text) for r in given.collect()) == expected
+        assert corpus_pipeline.pack_sequences(spark, given, "").count() == len(expected)
