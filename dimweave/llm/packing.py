@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.llm.chunks import ChunkTable
+from dimweave.llm.chunks import ChunkTable, shared_chunks
 from dimweave.llm.texts import documents, map_texts
 from dimweave.llm.tokenizers import load_tokenizer
 from dimweave.workspace import materialize
@@ -55,10 +55,12 @@ def cut_documents(
     and the CRC-32 of its IDs as little-endian unsigned 32-bit integers. A null
     text counts as empty, so it has only the end ID.
     """
+    texts = documents(docs, id_column, text_column)
+    shared = shared_chunks(texts, tokenizer_path)
 
     def start():
         tokenizer = load_tokenizer(tokenizer_path)
-        table = ChunkTable(tokenizer.encode)
+        table = ChunkTable(tokenizer.encode, shared)
         end = end_id.to_bytes(4, "little")
 
         def function(doc_ids, texts):
@@ -72,7 +74,7 @@ def cut_documents(
 
         return function
 
-    return map_texts(documents(docs, id_column, text_column), start, _PIECES)
+    return map_texts(texts, start, _PIECES)
 
 
 def best_fit(lengths: list[int], items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:

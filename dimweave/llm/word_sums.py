@@ -44,7 +44,7 @@ def word_counts(docs: DataFrame, start: Callable) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _head(words: DataFrame, size: int) -> DataFrame:
+def most_frequent(words: DataFrame, size: int) -> DataFrame:
     """The most frequent words, at most ``size``: all whose count reaches a limit."""
     room, limit = size, 1 << 62
     for n, with_n in sorted(words.groupBy("n").count().collect(), reverse=True):
@@ -62,7 +62,7 @@ def sum_over_words(docs: DataFrame, words: DataFrame, start: Callable, head_word
     that it lacks add nothing.
     """
     values = [c for c in words.columns if c not in ("word", "n")]
-    head = _head(words, head_words).toPandas()
+    head = most_frequent(words, head_words).toPandas()
     head = docs.sparkSession.sparkContext.broadcast((head["word"].tolist(), head[values].to_numpy("float64")))
     # No word has a space after another character, so the key of a document's own row never meets one.
     schema = pa.schema(
