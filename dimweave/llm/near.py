@@ -5,13 +5,16 @@ segments than that: the sets then agree on all but that many segments, so some
 segment has the same content in both. How many segments there are depends on
 the size band of the larger set. Each set is indexed by a subset of its
 segments, the cheapest ones, just large enough that similar sets must meet in
-one. Sets that meet are compared exactly.
+one. Sets that meet are first compared by small bitmaps, which rule out most
+pairs for certain. Only sets that may be similar are then compared exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -35,6 +38,8 @@ _SPARE = 1.25
 #: Shingles of the sets in one block, about. Each set counts for some more, as blocks of many small sets also take time.
 BLOCK = 1 << 17
 SET_COST = 100
+#: The same for blocks of bitmaps, which are much smaller and quicker to compare.
+BITMAP_BLOCK = 1 << 20
 #: Shingles that a comparison of two blocks lays out at a time.
 COLUMNS = 1 << 12
 
@@ -108,6 +113,14 @@ def segment_keys(shingles: np.ndarray, common: np.ndarray, similarity: int = SIM
     return np.concatenate(keys) if keys else np.empty(0, "uint64")
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A set's bitmap in 64-bit words: four to eight bits for each shingle, set where one falls."""
+    bits = max(64, 4 << len(shingles).bit_length())
+    filled = np.zeros(bits, bool)
+    filled[(_mix(shingles ^ _ODD[3]) % np.uint64(bits)).astype("int64")] = True
+    return np.packbits(filled, bitorder="little").view("uint64")
+
+
 def _common_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles that several sets of a bounded sample share, sorted."""
     step = max(1, texts.count() // SAMPLE)
@@ -127,25 +140,26 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _index(texts: DataFrame, similarity: int) -> DataFrame:
-    """``doc_id, n_shingles, name, keys``: each set, with its index keys unless its task has already met an equal set."""
+    """``doc_id, n_shingles, name, keys, bits``: each set, with keys and bitmap unless its task has already met an equal set."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()), ("keys", pa.list_(pa.int64()))]
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()), ("keys", pa.list_(pa.int64())), ("bits", pa.binary())]
     )
 
     def start():
         seen = set()  # one number for each document of this task
 
-        def keys(name, shingles):
+        def index(name, shingles):
             if name in seen or not len(shingles):
-                return None
+                return None, None
             seen.add(name)
-            return segment_keys(shingles, common.value, similarity).view("int64")
+            return segment_keys(shingles, common.value, similarity).view("int64"), bitmap(shingles).tobytes()
 
         def function(doc_ids, texts):
             sets = [shingle_set(text or "") for text in texts]
             names = list(map(set_class, sets))
-            return {"doc_id": doc_ids, "n_shingles": list(map(len, sets)), "name": names, "keys": list(map(keys, names, sets))}
+            keys, bits = zip(*map(index, names, sets))
+            return {"doc_id": doc_ids, "n_shingles": list(map(len, sets)), "name": names, "keys": keys, "bits": bits}
 
         return function
 
@@ -175,6 +189,45 @@ def _meetings(members: DataFrame) -> DataFrame:
     return keyed.mapInArrow(meet, from_arrow_schema(hubbed)).distinct()
 
 
+def maybe_similar(bitmaps: list[np.ndarray], sizes: list[int], similarity: int = SIMILARITY) -> np.ndarray:
+    """For each set, the position of the first set that a chain of possible links joins it to.
+
+    A bit that only one of two bitmaps has comes from a shingle that only one
+    of the sets has. So many fewer can be in both, and too few rule a link out.
+    The wider of two bitmaps is folded to the width of the other.
+    """
+    sizes, widths = np.array(sizes), np.array(list(map(len, bitmaps)))
+    count = lambda bits: np.bitwise_count(bits).sum(-1, dtype="int64")
+    folded, spare = {}, {}  # by own and compared width: bitmaps, and how many shingles more than bits each set has
+    for width in np.unique(widths).tolist():
+        own = np.stack([bits for bits in bitmaps if len(bits) == width])
+        for narrow in np.unique(widths[widths <= width]).tolist():
+            folded[width, narrow] = np.bitwise_or.reduce(own.reshape(len(own), -1, narrow), axis=1)
+            spare[width, narrow] = sizes[widths == width] - count(folded[width, narrow])
+    place = np.empty(len(bitmaps), "int64")
+    left = {}  # by width: positions not reached yet
+    for width in np.unique(widths).tolist():
+        left[width] = np.flatnonzero(widths == width)
+        place[left[width]] = np.arange(len(left[width]))
+    first = np.full(len(bitmaps), -1)
+    for root in range(len(bitmaps)):
+        if first[root] >= 0:
+            continue
+        first[root], reached = root, [root]
+        while reached:
+            at = reached.pop()
+            for width, others in left.items():
+                others = others[first[others] < 0]
+                own, other = ((w, min(width, int(widths[at]))) for w in (int(widths[at]), width))
+                both = count(folded[other][place[others]] & folded[own][place[at]])
+                shared = both + np.minimum(spare[other][place[others]], spare[own][place[at]])
+                linked = (100 + similarity) * shared >= similarity * (sizes[others] + sizes[at])
+                first[others[linked]] = root
+                reached += others[linked].tolist()
+                left[width] = others[~linked]
+    return first
+
+
 def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
     """For each set, the position of the first set that a chain of links within the list joins it to."""
     sizes = np.array([len(shingles) for shingles in sets])
@@ -208,45 +261,51 @@ def similar_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.nda
     return first
 
 
-def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """``a, b``: links that join what similar sets of each hub join, by exact comparison.
+def _joined(meetings: DataFrame, sets: DataFrame, block_size: int, join: Callable) -> DataFrame:
+    """``hub, name``: which sets of each hub ``join`` joins, each with the smallest name among them.
 
-    A hub's sets are dealt to blocks of bounded size, and each two blocks are
-    compared in one step, so a hub of any size is spread over many tasks.
+    ``sets`` has ``name, n, content``, and ``join`` gets the contents and sizes
+    of sets. A hub's sets are dealt to blocks of bounded size, and each two
+    blocks are compared in one step, so a hub of any size is spread over many
+    tasks.
     """
     hubs = meetings.select("hub").distinct()
     sized = meetings.union(hubs.select("hub", F.col("hub").alias("name"))).join(sets.select("name", "n"), "name")
-    blocks = sized.groupBy("hub").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK).cast("int").alias("blocks"))
+    blocks = sized.groupBy("hub").agg(F.ceil(F.sum(F.col("n") + SET_COST) / block_size).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
     dealt = sized.join(blocks, "hub").withColumn("block", block).withColumn("other", F.explode(others))
     dealt = dealt.select("name", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("step"))
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    schema = pa.schema([("hub", pa.int64()), ("name", pa.int64())])
 
     def compare(batches):
-        step, names, held, a, b = None, [], [], [], []
+        step, names, sizes, held, found = None, [], [], [], []
 
         def finish():
             if len(held) > 1:
-                for own, first in enumerate(similar_sets(held, similarity).tolist()):
+                for own, first in enumerate(join(held, sizes).tolist()):
                     if first != own:
-                        a.append(names[first])
-                        b.append(names[own])
+                        found.append((names[first], names[own]))
+
+        def joined():
+            hubs, joined = zip(*found) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(joined, pa.int64())], schema=schema)
 
         for batch in batches:
-            for at, name, shingles in zip(*(column.to_pylist() for column in batch.columns)):
+            for at, name, size, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if at != step:
                     finish()
-                    step, names, held = at, [], []
+                    step, names, sizes, held = at, [], [], []
                 names.append(name)
-                held.append(np.frombuffer(shingles, "uint64"))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
-            a, b = [], []
+                sizes.append(size)
+                held.append(np.frombuffer(content, "uint64"))
+            yield joined()
+            found = []
         finish()
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+        yield joined()
 
-    placed = dealt.join(sets, "name").select("step", "name", "shingles")
-    return placed.repartition("step").sortWithinPartitions("step").mapInArrow(compare, from_arrow_schema(schema)).distinct()
+    placed = dealt.join(sets, "name").select("step", "name", "n", "content")
+    return placed.repartition("step").sortWithinPartitions("step", "name").mapInArrow(compare, from_arrow_schema(schema)).distinct()
 
 
 def near_duplicates(
@@ -259,27 +318,31 @@ def near_duplicates(
     smallest ID that links lead to. Texts that are null or have no word link
     with nothing.
 
-    Equal sets count as one. Sets that meet at a key also meet at its hub; a
-    hub's sets are compared exactly, in blocks, and only what they join is kept.
+    Equal sets count as one. Sets that meet at a key also meet at its hub. A
+    hub's sets are compared in blocks, first by bitmaps. Those that may be
+    similar meet again, whole, and only what they join is kept.
     """
     texts = documents(docs, id_column, text_column)
     members = materialize(_index(texts, similarity), "shingle-sets")
-    meetings = materialize(_meetings(members), "meetings")
+    bitmaps = members.where("bits IS NOT NULL").groupBy("name").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("content"))
+    maybe = partial(maybe_similar, similarity=similarity)
+    meetings = materialize(_joined(materialize(_meetings(members), "meetings"), bitmaps, BITMAP_BLOCK, maybe), "near-meetings")
 
     first = members.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     chosen = meetings.select("name").union(meetings.select("hub")).distinct().join(first, "name")
-    kept = pa.schema([("name", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
+    kept = pa.schema([("name", pa.int64()), ("n", pa.int64()), ("content", pa.binary())])
 
     def keep():
         def function(_, texts, names):
             sets = [shingle_set(text) for text in texts]
-            return {"name": names, "n": list(map(len, sets)), "shingles": [s.tobytes() for s in sets]}
+            return {"name": names, "n": list(map(len, sets)), "content": [s.tobytes() for s in sets]}
 
         return function
 
     sets = materialize(map_texts(texts.join(chosen, "doc_id").select("doc_id", "text", "name"), keep, kept), "sets")
 
-    labels = connected_components(_links(meetings, sets, similarity))
+    links = _joined(meetings, sets, BLOCK, lambda held, _: similar_sets(held, similarity))
+    labels = connected_components(links.select(F.col("hub").alias("a"), F.col("name").alias("b")))
     grouped = members.join(labels, members["name"] == labels["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "name").alias("label")
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from dimweave.llm.components import connected_components
-from dimweave.llm.near import near_duplicates, segment_keys, words_of
+from dimweave.llm.near import bitmap, maybe_similar, near_duplicates, segment_keys, words_of
 
 SCHEMA = "doc_id long, text string"
 
@@ -79,6 +79,24 @@ def test_similar_sets_share_a_key():
                 assert np.intersect1d(segment_keys(one, common), segment_keys(two, common)).size
 
 
+@pytest.mark.parametrize("similarity", [30, 75])
+def test_bitmaps_keep_every_link_and_part_unlike_sets(similarity):
+    rng = np.random.default_rng(5)
+    draw = lambda size: rng.integers(0, 1 << 63, size, dtype="uint64")
+    sets = [draw(size) for size in (1, 2, 5, 40, 120, 250, 255, 300, 900, 2_000)]
+    for base in list(sets):
+        for share in (1.0, 0.9, 0.8, 0.6, 0.3):
+            kept = base[: max(1, int(len(base) * share))]
+            sets.append(np.append(kept, draw(int(rng.integers(0, 1 + len(base) // 6)))))
+    first = maybe_similar([bitmap(s) for s in sets], list(map(len, sets)), similarity)
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            shared = len(np.intersect1d(one, two))
+            if 100 * shared >= similarity * (len(one) + len(two) - shared):
+                assert first[i] == first[j]
+    assert len(set(first.tolist())) >= 8
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101)], "a long, b long")
     labels = {r.node: r.label for r in connected_components(links).collect()}
