@@ -6,12 +6,14 @@ equal; from there on, one more edit is allowed each time the length doubles.
 Lines that allow one edit are expanded into keys that such lines share: the line
 with each word left blank, and with each word left out. Longer lines are cut
 into one part more than they allow edits, so one part stays whole. It is looked
-up in lines of similar length, near the place where it was. Lines that meet at a
-key are checked word by word.
+up in lines of similar length, near the place where it was. Most lookups find
+nothing; a filter of all parts drops them where they are made. Lines that meet
+at a key are checked word by word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +31,8 @@ _KEYS = pa.schema([("key", pa.int64()), ("kind", pa.int8()), ("doc_id", pa.int64
 BLANK, SHORTER, WHOLE, PART, LOOKUP = range(5)
 #: Words from which a line may differ in one word, and in two.
 ONE_EDIT, TWO_EDITS = 8, 16
+#: Bits of the filter of parts, which every task holds. If a corpus has more parts, more lookups pass it; none is lost.
+FILTER_BITS = 1 << 28
 
 
 def edits_allowed(size: int) -> int:
@@ -70,13 +74,13 @@ def _parts(size: int) -> tuple[np.ndarray, ...]:
                 rows.append((at, end, name, PART))
             first = max(at - i, at + longer - (edits - i), 0)
             last = min(at + i, at + longer + (edits - i), size - (end - at))
-            rows += [(k, k + end - at, name, LOOKUP) for k in range(first, last + 1)]
+            rows += [(k, k + end - at, name, LOOKUP) for k in range(first, last + 1) if longer or k != at]
     starts, ends, names, kinds = np.array(rows, "int64").reshape(-1, 4).T
     return starts, ends, names.astype("uint64"), kinds.astype("int8")
 
 
 def part_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a line and their kinds. Of lines within the edits allowed, the longer has a ``LOOKUP`` equal to a ``PART`` of the other."""
+    """Keys of a line and their kinds. Of lines within the edits allowed, the longer has a ``LOOKUP`` or ``PART`` equal to a ``PART`` of the other."""
     hashes = pd.util.hash_array(np.array(words, object), categorize=False)
     starts, ends, names, kinds = _parts(len(words))
     back = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), pow(int(_ODD[1]), -1, 1 << 64), "uint64")))
@@ -111,6 +115,40 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select("doc_id", (F.col("line_no") + 1).alias("line_no"), "line", words.alias("words")).where("size(words) > 0")
 
 
+def _part_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` with a bit for each ``PART`` key."""
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    words = (
+        keys.where(F.col("kind") == PART)
+        .select(F.shiftright(bit, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, int(pmod(key, {FILTER_BITS}L) & 63))").alias("bit"))
+        .groupBy("at")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toPandas()
+    )
+    bitmap = np.zeros(FILTER_BITS // 64, "int64")
+    bitmap[words["at"].to_numpy("int64")] = words["bits"].to_numpy("int64")
+    return bitmap.view("uint64")
+
+
+def _keys(lines: DataFrame, keys_of: Callable) -> DataFrame:
+    """``key, kind, doc_id, line_no``: what ``keys_of`` returns for the words of each line."""
+
+    def start():
+        def function(doc_ids, lines, numbers):
+            keys, kinds = zip(*(keys_of(line.split("\x00")) for line in lines))
+            sizes = list(map(len, keys))
+            return {
+                "key": np.concatenate(keys),
+                "kind": np.concatenate(kinds),
+                "doc_id": np.repeat(np.array(doc_ids, "int64"), sizes),
+                "line_no": np.repeat(np.array(numbers, "int32"), sizes),
+            }
+
+        return function
+
+    return map_texts(lines, start, _KEYS)
+
+
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every line with an earlier line of the corpus that is equal or within the edits that its length allows.
 
@@ -144,28 +182,27 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = ended.groupBy("end").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("end")
     near = ended.join(shared, "end").select("place.*").unionAll(firsts.where("long").select("doc_id", "line_no")).distinct()
 
-    def start():
-        def keys_of(words):
-            some = [edit_keys(words)] if ONE_EDIT <= len(words) <= TWO_EDITS else []
-            some += [part_keys(words)] if len(words) >= TWO_EDITS else []
-            return map(np.concatenate, zip(*some))
-
-        def function(doc_ids, lines, numbers):
-            keys, kinds = zip(*(keys_of(line.split("\x00")) for line in lines))
-            sizes = list(map(len, keys))
-            return {
-                "key": np.concatenate(keys),
-                "kind": np.concatenate(kinds),
-                "doc_id": np.repeat(np.array(doc_ids, "int64"), sizes),
-                "line_no": np.repeat(np.array(numbers, "int32"), sizes),
-            }
-
-        return function
+    def short_keys(words):
+        some = [edit_keys(words)] if ONE_EDIT <= len(words) <= TWO_EDITS else []
+        if len(words) >= TWO_EDITS:
+            keys, kinds = part_keys(words)
+            some.append((keys[kinds == PART], kinds[kinds == PART]))
+        return map(np.concatenate, zip(*some))
+
+    def lookups(words):
+        if len(words) < TWO_EDITS:
+            return np.empty(0, "int64"), np.empty(0, "int8")
+        keys, kinds = part_keys(words)
+        bits = keys.view("uint64") % np.uint64(FILTER_BITS)
+        found = (parts.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+        found &= kinds == LOOKUP
+        return keys[found], kinds[found]
 
     open_lines = materialize(
         _lines(texts).join(near, ["doc_id", "line_no"]).select("doc_id", F.array_join("words", "\x00").alias("line"), "line_no"), "near-lines"
     )
-    keys = materialize(map_texts(open_lines, start, _KEYS), "edit-keys")
+    keys = materialize(_keys(open_lines, short_keys), "edit-keys")
+    parts = docs.sparkSession.sparkContext.broadcast(_part_filter(keys))
     single = keys.where(F.col("kind") <= WHOLE)
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, place))
     met = single.groupBy("key").agg(
@@ -173,7 +210,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     other = F.when(F.col("kind") == BLANK, F.col("blank")).when(F.col("kind") == SHORTER, F.col("whole")).otherwise(F.col("shorter"))
     one_edit = single.join(met.where("n > 1"), "key").select(place.alias("place"), other.alias("keep")).where("keep < place")
-    part, lookup = (keys.where(F.col("kind") == kind).select("key", place.alias(name)) for kind, name in ((PART, "one"), (LOOKUP, "two")))
+    part = keys.where(F.col("kind") == PART).select("key", place.alias("one"))
+    lookup = part.withColumnRenamed("one", "two").unionAll(_keys(open_lines, lookups).select("key", place.alias("two")))
     more_edits = part.join(lookup, "key").where("one <> two").select(F.greatest("one", "two").alias("place"), F.least("one", "two").alias("keep"))
     pairs = one_edit.unionAll(more_edits).distinct()
     line_at = lambda name: open_lines.select(place.alias(name), F.col("line").alias(f"line_{name}"))
