@@ -32,7 +32,9 @@ BLANK, SHORTER, WHOLE, PART, LOOKUP = range(5)
 #: Words from which a line may differ in one word, and in two.
 ONE_EDIT, TWO_EDITS = 8, 16
 #: Bits of the filter of parts, which every task holds. If a corpus has more parts, more lookups pass it; none is lost.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 27
+#: 64-bit words of the filter in one row, when tasks put it together.
+_PIECE = 1 << 12
 
 
 def edits_allowed(size: int) -> int:
@@ -40,17 +42,25 @@ def edits_allowed(size: int) -> int:
     return max(0, size.bit_length() - 3)
 
 
-def edit_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a line and their kinds. Lines within one edit share a ``BLANK`` key, or a ``SHORTER`` with a ``WHOLE`` one."""
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    n = len(hashes)
+def _sums_before(terms: np.ndarray) -> np.ndarray:
+    """For each row, the sums of its first 0, 1, 2 and so on terms."""
+    return np.pad(np.cumsum(terms, axis=1, dtype="uint64"), ((0, 0), (1, 0)))
+
+
+def edit_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines of one size, a row of word hashes each, and the kinds of the columns.
+
+    Lines within one edit share a ``BLANK`` key, or a ``SHORTER`` with a ``WHOLE`` one.
+    """
+    n = hashes.shape[1]
     power = np.multiply.accumulate(np.full(n + 1, _ODD[1], "uint64"))
     terms = _mix(hashes) * power[:n]
-    before = np.append(np.uint64(0), np.cumsum(terms, dtype="uint64"))
-    blank = before[-1] - terms + _ODD[3] * np.arange(1, n + 1, dtype="uint64") * power[:n]
-    after = (before[-1] - before[1:]) * np.uint64(pow(int(_ODD[1]), -1, 1 << 64))
-    shorter = before[:-1] + after
-    keys = np.concatenate((_mix(blank ^ _ODD[2]), _mix(shorter), _mix(before[-1:])))
+    before = _sums_before(terms)
+    whole = before[:, -1:]
+    blank = whole - terms + _ODD[3] * np.arange(1, n + 1, dtype="uint64") * power[:n]
+    after = (whole - before[:, 1:]) * np.uint64(pow(int(_ODD[1]), -1, 1 << 64))
+    shorter = before[:, :-1] + after
+    keys = np.concatenate((_mix(blank ^ _ODD[2]), _mix(shorter), _mix(whole)), axis=1)
     return keys.view("int64"), np.repeat(np.array([BLANK, SHORTER, WHOLE], "int8"), [n, n, 1])
 
 
@@ -79,14 +89,17 @@ def _parts(size: int) -> tuple[np.ndarray, ...]:
     return starts, ends, names.astype("uint64"), kinds.astype("int8")
 
 
-def part_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a line and their kinds. Of lines within the edits allowed, the longer has a ``LOOKUP`` or ``PART`` equal to a ``PART`` of the other."""
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    starts, ends, names, kinds = _parts(len(words))
-    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), pow(int(_ODD[1]), -1, 1 << 64), "uint64")))
-    power = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _ODD[1], "uint64")))
-    before = np.append(np.uint64(0), np.cumsum(_mix(hashes) * power[:-1], dtype="uint64"))
-    content = (before[ends] - before[starts]) * back[starts]
+def part_keys(hashes: np.ndarray, lookups: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The ``LOOKUP`` or the ``PART`` keys of lines of one size, a row of word hashes each, and the kinds of the columns.
+
+    Of lines within the edits allowed, the longer has a ``LOOKUP`` or ``PART`` equal to a ``PART`` of the other.
+    """
+    n = hashes.shape[1]
+    starts, ends, names, kinds = (column[_parts(n)[3] == (LOOKUP if lookups else PART)] for column in _parts(n))
+    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, pow(int(_ODD[1]), -1, 1 << 64), "uint64")))
+    power = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, _ODD[1], "uint64")))
+    before = _sums_before(_mix(hashes) * power[:-1])
+    content = (before[:, ends] - before[:, starts]) * back[starts]
     return _mix(_mix(content) ^ names * _ODD[3]).view("int64"), kinds
 
 
@@ -116,33 +129,45 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _part_filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` with a bit for each ``PART`` key."""
+    """A bitmap of ``FILTER_BITS`` with a bit for each ``PART`` key, put together in tasks."""
     bit = F.pmod("key", F.lit(FILTER_BITS))
-    words = (
-        keys.where(F.col("kind") == PART)
-        .select(F.shiftright(bit, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, int(pmod(key, {FILTER_BITS}L) & 63))").alias("bit"))
-        .groupBy("at")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
-    )
-    bitmap = np.zeros(FILTER_BITS // 64, "int64")
-    bitmap[words["at"].to_numpy("int64")] = words["bits"].to_numpy("int64")
-    return bitmap.view("uint64")
+    bits = keys.where(F.col("kind") == PART).select(F.shiftright(bit, 6).cast("int").alias("at"), (bit % 64).cast("int").alias("bit"))
+    words = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+    def piece(rows):
+        filled = np.zeros(_PIECE, "int64")
+        at = rows["at"].to_numpy()
+        filled[at % _PIECE] = rows["bits"].to_numpy()
+        return pa.table({"piece": pa.array([at[0] // _PIECE], pa.int32()), "bits": pa.array([filled.tobytes()], pa.binary())})
+
+    bitmap = np.zeros((FILTER_BITS // 64 // _PIECE, _PIECE), "uint64")
+    pieces = words.groupBy((F.col("at") / _PIECE).cast("int").alias("piece")).applyInArrow(piece, "piece int, bits binary")
+    for row in pieces.toLocalIterator():
+        bitmap[row.piece] = np.frombuffer(row.bits, "uint64")
+    return bitmap.ravel()
 
 
 def _keys(lines: DataFrame, keys_of: Callable) -> DataFrame:
-    """``key, kind, doc_id, line_no``: what ``keys_of`` returns for the words of each line."""
+    """``key, kind, doc_id, line_no`` of all lines.
+
+    ``keys_of`` gets the word hashes of lines of one size, a row each, and
+    returns their keys, the kinds of the columns and which keys to keep.
+    """
 
     def start():
         def function(doc_ids, lines, numbers):
-            keys, kinds = zip(*(keys_of(line.split("\x00")) for line in lines))
-            sizes = list(map(len, keys))
-            return {
-                "key": np.concatenate(keys),
-                "kind": np.concatenate(kinds),
-                "doc_id": np.repeat(np.array(doc_ids, "int64"), sizes),
-                "line_no": np.repeat(np.array(numbers, "int32"), sizes),
-            }
+            words = [line.split("\x00") for line in lines]
+            sizes = np.array(list(map(len, words)))
+            hashes = pd.util.hash_array(np.array([word for line in words for word in line], object), categorize=False)
+            starts = np.cumsum(sizes) - sizes
+            found = [(np.empty(0, "int64"), np.empty(0, "int8"), np.empty(0, "int64"))]
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                for keys, kinds, kept in keys_of(hashes[starts[rows, None] + np.arange(size)]):
+                    row, column = np.nonzero(kept)
+                    found.append((keys[row, column], kinds[column], rows[row]))
+            keys, kinds, rows = map(np.concatenate, zip(*found))
+            return {"key": keys, "kind": kinds, "doc_id": np.array(doc_ids, "int64")[rows], "line_no": np.array(numbers, "int32")[rows]}
 
         return function
 
@@ -182,26 +207,29 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = ended.groupBy("end").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("end")
     near = ended.join(shared, "end").select("place.*").unionAll(firsts.where("long").select("doc_id", "line_no")).distinct()
 
-    def short_keys(words):
-        some = [edit_keys(words)] if ONE_EDIT <= len(words) <= TWO_EDITS else []
-        if len(words) >= TWO_EDITS:
-            keys, kinds = part_keys(words)
-            some.append((keys[kinds == PART], kinds[kinds == PART]))
-        return map(np.concatenate, zip(*some))
-
-    def lookups(words):
-        if len(words) < TWO_EDITS:
-            return np.empty(0, "int64"), np.empty(0, "int8")
-        keys, kinds = part_keys(words)
-        bits = keys.view("uint64") % np.uint64(FILTER_BITS)
-        found = (parts.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
-        found &= kinds == LOOKUP
-        return keys[found], kinds[found]
+    def edits_and_parts(hashes):
+        size = hashes.shape[1]
+        if ONE_EDIT <= size <= TWO_EDITS:
+            keys, kinds = edit_keys(hashes)
+            yield keys, kinds, np.ones(keys.shape, bool)
+        if size >= TWO_EDITS:
+            keys, kinds = part_keys(hashes, lookups=False)
+            yield keys, kinds, np.ones(keys.shape, bool)
+
+    def lookups(hashes):
+        if hashes.shape[1] >= TWO_EDITS:
+            keys, kinds = part_keys(hashes, lookups=True)
+            bits = keys.view("uint64") % np.uint64(FILTER_BITS)
+            yield keys, kinds, (parts.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
 
     open_lines = materialize(
-        _lines(texts).join(near, ["doc_id", "line_no"]).select("doc_id", F.array_join("words", "\x00").alias("line"), "line_no"), "near-lines"
+        _lines(texts)
+        .select("doc_id", F.array_join("words", "\x00").alias("line"), "line_no")
+        .join(near, ["doc_id", "line_no"])
+        .select("doc_id", "line", "line_no"),
+        "near-lines",
     )
-    keys = materialize(_keys(open_lines, short_keys), "edit-keys")
+    keys = materialize(_keys(open_lines, edits_and_parts), "edit-keys")
     parts = docs.sparkSession.sparkContext.broadcast(_part_filter(keys))
     single = keys.where(F.col("kind") <= WHOLE)
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, place))
