@@ -142,7 +142,7 @@ def _part_filter(keys: DataFrame) -> np.ndarray:
 
     bitmap = np.zeros((FILTER_BITS // 64 // _PIECE, _PIECE), "uint64")
     pieces = words.groupBy((F.col("at") / _PIECE).cast("int").alias("piece")).applyInArrow(piece, "piece int, bits binary")
-    for row in pieces.toLocalIterator():
+    for row in pieces.collect():
         bitmap[row.piece] = np.frombuffer(row.bits, "uint64")
     return bitmap.ravel()
 
