@@ -43,6 +43,16 @@ def _write_lines(path, lines):
         fh.write("\n".join(lines) + "\n")
 
 
+def test_one_task_reads_many_small_files(spark, tmp_path):
+    for i in range(1_400):
+        _write_lines(str(tmp_path / f"{i % 7}" / f"{i}.json"), [f'{{"song_id": "S{i}é"}}', '{"song_id": "later"}'])
+    first = src.first_record_per_file(spark, str(tmp_path), S.SONG_FILE.schema)
+    assert first.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {r.song_id for r in first.collect()} == {f"S{i}é" for i in range(1_400)}
+    staged = src.stage_json_auto(spark, str(tmp_path), S.STAGING_SONGS, STAGING_RULES, small_files=True)
+    assert staged.count() == 2_800 and staged.where("song_id = 'later'").count() == 1_400
+
+
 def test_stage_json_auto_matches_keys_and_coerces(spark, tmp_path):
     # Made-up log lines: a quoted user ID, a numeric one, an empty one, and odd key case.
     lines = [
