@@ -20,21 +20,29 @@ from dimweave.llm.tokenizers import vocabulary_path
 from dimweave.workspace import materialize
 
 
+#: Share of a text that its main language makes up at least.
+MAIN_LANGUAGE = 0.65
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ID is among ``ids``."""
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in no language: null, empty, or without a letter. The found language replaces ``lang``.
+    """Keep texts that are mainly in one language, which replaces ``lang``.
 
-    If no document has a ``lang`` to learn from, none is found, and ``lang`` stays as it is.
+    Texts that are null, empty or without a letter go, and so do mixtures in which no
+    language makes up ``MAIN_LANGUAGE`` of the text. If no document has a ``lang`` to learn from, none is found, and ``lang`` stays as it is.
     Later stages tell documents apart by ID. One row of each ID stays, so a repeated row
     counts once, and rows without an ID go.
     """
-    found = identify_languages(docs, language_profiles(docs)).select("doc_id", F.expr("nullif(lang_pred, 'und')").alias("_found"))
+    found = identify_languages(docs, language_profiles(docs)).select(
+        "doc_id", F.expr("nullif(lang_pred, 'und')").alias("_found"), F.col("score").alias("_share")
+    )
     written = docs.where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["doc_id"])
     named = written.join(found.dropDuplicates(["doc_id"]), "doc_id")
+    named = named.where(F.col("_found").isNull() | (F.col("_share") >= MAIN_LANGUAGE))
     return named.withColumn("lang", F.coalesce("_found", "lang")).select(docs.columns)
 
 

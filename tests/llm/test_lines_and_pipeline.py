@@ -98,6 +98,13 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
 
 
+def test_texts_without_a_main_language_are_dropped(spark):
+    one, other = ("".join(f"{a}{b}{c} " for a in letters for b in letters for c in letters) for letters in ("abcde", "vwxyz"))  # made-up languages
+    rows = [(1, one, "one"), (2, other, "other"), (3, one + other, None), (4, one * 4 + other, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "one"), (2, "other"), (4, "one")]
+
+
 def test_pipeline_input_rules(spark):
     """Repeated rows, rows without an ID, an empty table, and columns named like those of the operators."""
     secret = "0123456789abcdef" * 2  # made up for the test
