@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dimweave.plans import city as C
 from dimweave.queries import city as Q
 from tests.conftest import assert_same, data_dir, duck
 
@@ -130,3 +131,23 @@ def test_primary_key_check(spark, folder):
 def test_checks_match_sql(spark, query, sql):
     d = data_dir("sf0.01")
     assert_same(query(spark, d), duck(d), sql)
+
+
+def test_crimes_are_not_gathered_by_jurisdiction(spark, capsys):
+    """Most complaints share one jurisdiction, so a shuffle by it would put them all into one task."""
+    raw = ["CMPLNT_NUM", "ADDR_PCT_CD", "HOUSING_PSA", "CRM_ATPT_CPTD_CD", "KY_CD", "PD_CD", "JURIS_DESC", "Latitude", "Longitude"]
+    raw += ["CMPLNT_FR_DT", "CMPLNT_TO_DT", "RPT_DT", *C._CRIME_TEXT.values()]
+    crimes = spark.range(20).select(*(F.col("id").cast("string").alias(c) for c in raw))
+    types = crimes.select(F.col("KY_CD").cast("int").alias("ky_cd"), F.col("PD_CD").cast("int").alias("pd_cd")).distinct()
+    types = types.select("*", F.lit("o").alias("ofns_desc"), F.lit("p").alias("pd_desc"), (F.col("ky_cd") + 100).cast("long").alias("ctype_id"))
+    locations = spark.createDataFrame([(1, "1.000", "1.000")], "location_id long, lat string, long string")
+    codes = spark.range(20).select(F.col("id").cast("int").alias("jurisdiction_id"), F.col("id").cast("string").alias("jdesc"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = C.crime_fact(crimes, types, codes, locations, C.calendar_dim(spark))
+        fact.explain()
+        # The grid cells, of which there are many, are the only table joined by a shuffle.
+        assert capsys.readouterr().out.count("SortMergeJoin") == 1
+        assert sorted((r.crime_id, r.ctype_id, r.jurisdiction_id) for r in fact.collect()) == [(i, i + 100, i) for i in range(20)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
