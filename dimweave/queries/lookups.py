@@ -12,7 +12,7 @@ from dimweave.plans.jobs import LOOKUP_LAYOUT, write_keyed
 from dimweave.queries._io import table
 from dimweave.sinks import tables as T
 from dimweave.sinks.files import write_csv_quoted
-from dimweave.sources.files import scan_csv_folder
+from dimweave.sources.files import csv_lines, scan_csv_folder
 from dimweave.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,9 @@ def consolidate_event_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = L.consolidate_events(table(spark, tables_dir, "event_csv"), keep_order=False)
     path = scratch_path(spark, "event-datafile")
     write_csv_quoted(events, path)
-    log.info("%d lines in the event file, header included", spark.read.text(path).count())
-    return scan_csv_folder(spark, path, path_column=None, empty_as_null=False)
+    lines, multiline = csv_lines(spark, path)
+    log.info("%d lines in the event file, header included", lines)
+    return scan_csv_folder(spark, path, path_column=None, empty_as_null=False, multiline=multiline)
 
 
 CONSOLIDATE_EVENT_CSV_SQL = """

@@ -29,6 +29,23 @@ def test_quoted_csv_round_trip(spark, tmp_path):
     )
 
 
+def test_one_large_csv_file_is_shared_by_tasks(spark, tmp_path):
+    # Made-up titles with commas and quotes, but only one folder with a line break.
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("n"), F.lit('a "b", c').alias("title"))
+    plain, broken = str(tmp_path / "plain"), str(tmp_path / "broken")
+    write_csv_quoted(rows, plain)
+    write_csv_quoted(rows.withColumn("title", F.when(F.col("n") == "7", 'x\n"').otherwise(F.col("title"))), broken)
+    assert src.csv_lines(spark, plain) == (20_001, False)
+    assert src.csv_lines(spark, broken) == (20_002, True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = src.scan_csv_folder(spark, plain, path_column=None, empty_as_null=False, multiline=False)
+        assert back.rdd.getNumPartitions() > 3
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_land_parquet_writes_exact_part_count(spark, tmp_path):
     df = spark.range(1000).select(F.col("id").cast("string").alias("v"))
     out = str(tmp_path / "landed")
