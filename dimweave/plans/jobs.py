@@ -335,10 +335,11 @@ def run_lookups(
 
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     raw = src.scan_csv_folder(spark, csv_root, path_column="file_name", empty_as_null=False)
-    events = L.consolidate_events(raw)
+    # The files are parsed once, by many tasks; the one that writes the event file reads little.
+    events = materialize(L.consolidate_events(raw), "events")
     datafile = f"{root.rstrip('/')}/event_datafile-{uuid.uuid4().hex[:8]}"
     write_csv_quoted(events.select(*S.EVENT_DATAFILE.names), datafile)
-    lines = spark.read.text(datafile).count()
+    lines, multiline = src.csv_lines(spark, datafile)
     if not spark.catalog.databaseExists(namespace):
         spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}'")
     built = {
@@ -363,7 +364,7 @@ def run_lookups(
         # table keeps its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
-    counts = src.scan_csv_folder(spark, datafile, path_column=None, empty_as_null=False)
+    counts = src.scan_csv_folder(spark, datafile, path_column=None, empty_as_null=False, multiline=multiline)
     result = T.row_counts(spark, {n_: f"{namespace}.{n_}" for n_ in LOOKUP_LAYOUT}).unionByName(
         counts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("event_datafile").alias("table_name"), "rows")
     )

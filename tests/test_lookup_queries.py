@@ -33,3 +33,19 @@ def test_positions_follow_text_order(spark):
     )
     got = {r["itemInSession"]: r["position"] for r in user_session_table(df).collect()}
     assert got == {"1": 1, "10": 2, "2": 3}
+
+
+def test_event_file_is_not_written_by_the_task_that_parses_all_exports(spark, tmp_path, monkeypatch):
+    from dimweave import spec as S
+    from dimweave.plans import jobs
+
+    # Made-up exports of one event each.
+    for i in range(3):
+        values = {c: str(i) for c in S.EVENT_CSV_FIELDS}
+        (tmp_path / f"{i}.csv").write_text(",".join(values) + "\n" + ",".join(f'"{v}"' for v in values.values()) + "\n")
+    sources = []
+    write = jobs.write_csv_quoted
+    monkeypatch.setattr(jobs, "write_csv_quoted", lambda df, path: (sources.extend(df.inputFiles()), write(df, path)))
+    load = jobs.run_lookups(spark, str(tmp_path), "lookups_parsed_once", str(tmp_path / "store"))
+    assert sources and not any(f.endswith(".csv") for f in sources)
+    assert load.datafile_lines == 4 and {r.rows for r in load.counts.collect()} == {3}
