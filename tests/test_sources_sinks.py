@@ -170,3 +170,11 @@ def test_staging_tells_keys_apart_by_case(spark, tmp_path):
     lines = spark.createDataFrame([('{"a": 1, "A": 2}',), ('{"A": 3}',)], "value string")
     by_path = src.stage_json_paths(lines, ["$.a", "$.A"], S.spec("staged", "low int, high int"))
     assert sorted(map(tuple, by_path.collect()), key=str) == [(1, 2), (None, 3)]
+
+
+def test_staging_many_columns_searches_keys_in_one_expression(spark, tmp_path):
+    # Made-up record. A search for each column would give a method too long for Java to compile.
+    (tmp_path / "rows.json").write_text(json.dumps({f"Key{i}": i for i in range(60)}))
+    staged = src.stage_json_auto(spark, str(tmp_path), S.spec("wide", ", ".join(f"key{i} int" for i in range(60))))
+    assert tuple(staged.first()) == tuple(range(60))
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("array_position") <= 3
