@@ -3,7 +3,9 @@
 A line that comes again is the same line in every column but its file, so it also has
 the same time. Lines already passed on are therefore looked up by their day: a
 micro-batch reads the stored lines of the days it holds, however long ago they
-arrived, and nothing else. Those stored lines are the only state. They lie in files
+arrived, and nothing else. Only hashes of lines are shuffled to find those that come
+more than once; the lines behind them are then compared in full, and all others are
+stored as they are. Those stored lines are the only state. They lie in files
 named in an append-only ledger (:mod:`dimweave.streaming.ledger`), and each batch
 depends on earlier batches alone, so a stop at any point changes nothing.
 """
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimweave.streaming import ledger
+from dimweave.workspace import materialize
 
 _DAY_MS = 86_400_000
 #: Kinds of stored rows: lines passed on, lines set aside, and lines once passed on that an earlier file turned out to hold.
@@ -29,10 +32,15 @@ def _entries(spark: SparkSession, root: str, before: int | None = None) -> DataF
 
 def _current(entries: DataFrame, columns: list[str]) -> DataFrame:
     """The lines passed on, each with the first of its files."""
-    moved = entries.where(F.col("kind") == _MOVED).select(*(F.col(c).alias(f"_{c}") for c in columns))
-    lines = entries.where(F.col("kind") == _LINE)
-    # Files mostly arrive in order; then there is no such row, and Spark drops the join.
-    return lines.join(moved, [lines[c].eqNullSafe(moved[f"_{c}"]) for c in columns], "left_anti")
+    lines, moved = (entries.where(F.col("kind") == kind).withColumn("_hash", F.xxhash64(*columns)) for kind in (_LINE, _MOVED))
+    # Files mostly arrive in order; then there is no such row, and a join would shuffle all lines for nothing.
+    if moved.isEmpty():
+        return lines.drop("_hash")
+    hashes = materialize(moved.select("_hash").distinct(), "moved-lines")
+    moved = moved.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    same = lines.join(hashes, "_hash", "left_semi")
+    same = same.join(moved, [same[c].eqNullSafe(moved[f"_{c}"]) for c in columns], "left_anti")
+    return lines.join(hashes, "_hash", "left_anti").unionByName(same).drop("_hash")
 
 
 def make_replay_writer(spark: SparkSession, root: str, time_column: str = "ts", path_column: str = "file_path"):
@@ -50,6 +58,10 @@ def make_replay_writer(spark: SparkSession, root: str, time_column: str = "ts",
         if stored is not None:
             known = _current(stored.where(F.col("day").isin(days)), columns)
             rows = rows.unionByName(known.select(*columns, "day", F.lit(0).alias("_copies"), F.lit(True).alias("_stored")))
+        rows = rows.withColumn("_hash", F.xxhash64(*line))
+        often = materialize(rows.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-lines")
+        once = rows.where(~F.col("_stored")).join(often, "_hash", "left_anti")
+        rows = rows.join(often, "_hash", "left_semi")
         # One row per line and file before lines are brought together, so a line that repeats without end stays small.
         files = rows.groupBy(*columns, "day").agg(F.sum("_copies").alias("_copies"), F.max("_stored").alias("_stored"))
         first = F.row_number().over(Window.partitionBy(*line, "day").orderBy(path_column)) == 1
@@ -64,7 +76,8 @@ def make_replay_writer(spark: SparkSession, root: str, time_column: str = "ts",
         )
         found = files.select(*columns, "day", F.explode(F.array_compact(entries)).alias("_entry"))
         folder = f"{root}/data/attempt={ledger.attempt_folder('', batch_id).strip('/').replace('/', '-')}"
-        found.select(*columns, "day", "_entry.*").write.mode("errorifexists").partitionBy("kind", "day").parquet(folder)
+        passed = once.select(*columns, "day", F.lit(_LINE).alias("kind"), F.lit(1).cast("long").alias("copies"))
+        found.select(*columns, "day", "_entry.*").unionByName(passed).write.mode("errorifexists").partitionBy("kind", "day").parquet(folder)
         ledger.record(spark, f"{root}/_ledger", batch_id, folder=folder)
 
     return write_batch

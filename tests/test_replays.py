@@ -78,3 +78,12 @@ def test_order_of_arrival_does_not_matter(spark, tmp_path, batches):
 def test_an_empty_batch_stores_nothing(spark, tmp_path):
     make_replay_writer(spark, f"{tmp_path}/clean")(spark.createDataFrame([], SCHEMA), 0)
     assert not os.path.exists(f"{tmp_path}/clean")
+
+
+def test_lines_that_came_in_order_are_not_shuffled_to_read_them(spark, tmp_path):
+    write = make_replay_writer(spark, f"{tmp_path}/clean")
+    for batch_id, path in enumerate(sorted(LOG)):
+        write(spark.createDataFrame([(*line, path) for line in LOG[path]], SCHEMA), batch_id)
+    lines = first_lines(spark, f"{tmp_path}/clean")
+    assert {tuple(row) for row in lines.collect()} == expected()[0]
+    assert "Exchange" not in lines._jdf.queryExecution().toString()
