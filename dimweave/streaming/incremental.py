@@ -15,11 +15,15 @@ batches, so a replayed batch (after a stop between writing and committing
 the checkpoint) produces the same rows, no play is lost or doubled, and
 nothing is deleted.  Progress lives in the checkpoint folder; restarting with
 the same folder skips committed files.
+
+Both outputs need the same plays, so a batch's log files are parsed once and its
+plays kept on the executors' disks until the batch is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave import spec as S
@@ -27,6 +31,9 @@ from dimweave.operators.merge import upsert_columns
 from dimweave.plans import music as M
 from dimweave.streaming import ledger
 
+#: What the fact and the users take from a log line.
+PLAY_COLUMNS = M.PLAY_ORDER + ["page", "userId", "firstName", "lastName", "gender", "level"] + ["song", "artist", "length", "location", "userAgent"]
+
 
 def make_batch_writer(spark: SparkSession, songs: DataFrame, artists: DataFrame, fact_path: str, users_path: str):
     """The ``foreachBatch`` function of :func:`ingest_plays`."""
@@ -34,29 +41,31 @@ def make_batch_writer(spark: SparkSession, songs: DataFrame, artists: DataFrame,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = ledger.committed(spark, ledger_path, before=batch_id)
-        stored_max, previous_users = 0, None
-        if earlier is not None:
-            last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect()
-            if last:
-                stored_max = int(earlier.agg(F.max("max_id")).first()[0] or 0)
-                previous_users = spark.read.parquet(last[0]["users_path"])
-        fact_dir = ledger.attempt_folder(f"{fact_path}/data", batch_id)
-        M.songplays_upsert(batch, songs, artists, start=stored_max + 1).write.mode("errorifexists").parquet(fact_dir)
-        max_id = spark.read.parquet(fact_dir).agg(F.max("songplay_id")).first()[0]
-
-        users_batch = M.user_plays(batch).select(
-            "user_id",
-            F.col("firstName").alias("first_name"),
-            F.col("lastName").alias("last_name"),
-            "gender",
-            "level",
-            *M.PLAY_ORDER,
-        )
-        if previous_users is None:
-            previous_users = spark.createDataFrame([], S.USERS.schema)
-        users_dir = ledger.attempt_folder(f"{users_path}/data", batch_id)
-        merged = upsert_columns(previous_users, users_batch, "user_id", ["level"], M.PLAY_ORDER)
-        merged.write.mode("errorifexists").parquet(users_dir)
+        last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect() if earlier is not None else []
+        # IDs grow with the batches, so the last batch knows the largest.
+        stored_max = last[0]["max_id"] if last else 0
+        previous_users = spark.read.parquet(last[0]["users_path"]) if last else spark.createDataFrame([], S.USERS.schema)
+        plays = M.plays(batch).select(*PLAY_COLUMNS).persist(StorageLevel.DISK_ONLY)
+        try:
+            fact_dir = ledger.attempt_folder(f"{fact_path}/data", batch_id)
+            written = Observation()
+            fact = M.songplays_upsert(plays, songs, artists, start=stored_max + 1)
+            fact.observe(written, F.max("songplay_id").alias("max_id")).write.mode("errorifexists").parquet(fact_dir)
+
+            users_batch = M.user_plays(plays).select(
+                "user_id",
+                F.col("firstName").alias("first_name"),
+                F.col("lastName").alias("last_name"),
+                "gender",
+                "level",
+                *M.PLAY_ORDER,
+            )
+            users_dir = ledger.attempt_folder(f"{users_path}/data", batch_id)
+            merged = upsert_columns(previous_users, users_batch, "user_id", ["level"], M.PLAY_ORDER)
+            merged.write.mode("errorifexists").parquet(users_dir)
+        finally:
+            plays.unpersist()
+        max_id = written.get["max_id"]
         ledger.record(
             spark,
             ledger_path,
