@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
+from dimweave.operators import nearby
 from dimweave.operators.nearby import EARTH_RADIUS_M, nearest, pairs_within, with_position
 from dimweave.queries import city
+from dimweave.workspace import materialize
 from tests.conftest import data_dir, duck
 
 
@@ -52,6 +55,28 @@ def test_nearest_is_found_however_far(spark):
         assert (round(found[i][0], 5), found[i][1]) == (distance, b)
 
 
+def test_nearest_does_not_sort_all_pairs(spark, monkeypatch):
+    plans = {}
+
+    def kept(df, label):
+        plans.setdefault(label, df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(nearby, "materialize", kept)
+    nearest(frame(spark, points(60, 5), "a"), frame(spark, points(60, 6), "b"), ["a"], ["b"])
+    reduced = [p for p in plans.values() if re.search(r"HashAggregate\(.*partial_min\(distance_m#", p)]
+    assert reduced and not any("SortAggregate" in p for p in reduced)
+
+
+def test_nearest_with_ties_repeats_and_missing_values(spark):
+    rows = [(1, "10.0", "20.0"), (1, "10.0", "20.0"), (None, "10.0", "20.0"), (2, "-5", "0"), (3, None, "1")]
+    ours = with_position(spark.createDataFrame(rows, "a int, lat string, long string"), "lat", "long")
+    rows = [("y", 1, "10.001", "20"), ("x", 2, "10.001", "20"), ("x", None, "10.001", "20"), (None, 5, "-5", "0.1"), ("a", 1, "-5", "0.1"), ("a", 0, "-5", "-0.1")]
+    theirs = with_position(spark.createDataFrame(rows, "b string, c int, lat string, long string"), "lat", "long")
+    found = {(r.a, r.b, r.c) for r in nearest(ours, theirs, ["a"], ["b", "c"]).collect()}
+    assert found == {(1, "x", None), (None, "x", None), (2, None, 5)}
+
+
 def test_nearest_of_nothing(spark):
     some, none = frame(spark, [(1.0, 2.0)], "a"), frame(spark, [], "b")
     assert nearest(some, none, ["a"], ["b"]).count() == 0
